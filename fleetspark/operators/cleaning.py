@@ -26,7 +26,8 @@ def version_order():
 
 
 def with_block(df: DataFrame, block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
-    return df.withColumn(BLOCK, F.floor(F.col(S.CYCLE) / F.lit(block_size)).cast("long"))
+    block = F.coalesce(F.floor(F.col(S.CYCLE) / F.lit(block_size)).cast("long"), F.lit(0).cast("long"))
+    return df.withColumn(BLOCK, block)
 
 
 def current_cycles(raw: DataFrame, block_size: int = DEFAULT_BLOCK_SIZE, keep_block: bool = False) -> DataFrame:

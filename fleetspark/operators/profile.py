@@ -129,21 +129,36 @@ def equal_width_histogram(df: DataFrame, column: str, bins: int) -> DataFrame:
     )
 
 
-def correlation_pairs(df: DataFrame, variables: list[str]) -> DataFrame:
-    """Guarded Pearson correlation of every ordered pair, in one aggregate over the rows."""
-    aggs = []
-    pairs = []
-    for i, a in enumerate(variables):
-        for b in variables[i:]:
-            name = f"_c_{len(pairs)}"
-            aggs.append(safe_corr(a, b).alias(name))
-            pairs.append((a, b, name))
-    wide = df.select(*[F.col(v).cast("double").alias(v) for v in variables]).agg(*aggs)
+def correlation_pairs(df: DataFrame, variables: list[str], complete: bool = False) -> DataFrame:
+    """Pearson correlation of every ordered pair; null when a side is constant or under two rows.
+
+    With ``complete=True`` (no variable has a missing value, as for kept sensors and the label)
+    the k x k matrix comes from one distributed Gramian aggregate (``Correlation.corr``); only that
+    small matrix reaches the driver. Otherwise each pair uses the rows where both are present.
+    """
+    spark = df.sparkSession
+    data = df.select(*[F.col(v).cast("double").alias(v) for v in variables])
+    if complete:
+        from pyspark.ml.feature import VectorAssembler
+        from pyspark.ml.stat import Correlation
+
+        vec = VectorAssembler(inputCols=variables, outputCol="_v", handleInvalid="error").transform(data)
+        if data.limit(2).count() < 2:
+            rows = [(a, b, None) for a in variables for b in variables]
+        else:
+            m = Correlation.corr(vec.select("_v"), "_v", "pearson").head()[0].toArray()
+            rows = [
+                (a, b, None if m[i, j] != m[i, j] else float(max(-1.0, min(1.0, m[i, j]))))
+                for i, a in enumerate(variables) for j, b in enumerate(variables)
+            ]
+        return spark.createDataFrame(rows, "col_a string, col_b string, corr double")
+    pairs = [(a, b) for i, a in enumerate(variables) for b in variables[i:]]
+    wide = data.agg(*[safe_corr(a, b).alias(f"_c_{k}") for k, (a, b) in enumerate(pairs)])
     structs = []
-    for a, b, name in pairs:
-        structs.append(F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"), F.col(name).alias("corr")))
+    for k, (a, b) in enumerate(pairs):
+        structs.append(F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"), F.col(f"_c_{k}").alias("corr")))
         if a != b:
-            structs.append(F.struct(F.lit(b).alias("col_a"), F.lit(a).alias("col_b"), F.col(name).alias("corr")))
+            structs.append(F.struct(F.lit(b).alias("col_a"), F.lit(a).alias("col_b"), F.col(f"_c_{k}").alias("corr")))
     return wide.select(F.inline(F.array(*structs)))
 
 

@@ -247,7 +247,8 @@ def correlation_matrix(spark: SparkSession, root: str) -> DataFrame:
     """Pearson correlation of every ordered pair of kept raw sensors and the failure label."""
     f = fleet(spark, root)
     variables = [*f.kept, "failure"]
-    return P.correlation_pairs(f.labelled, variables)
+    # Kept sensors have no missing readings and the label is never null.
+    return P.correlation_pairs(f.labelled, variables, complete=True)
 
 
 def target_correlation(spark: SparkSession, root: str) -> DataFrame:
