@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -17,9 +18,13 @@ def checkpoint_root(spark: SparkSession) -> str:
     """
     root = spark.conf.get(CHECKPOINT_CONF, None)
     if not root:
-        raise RuntimeError(
-            f"{CHECKPOINT_CONF} is not set; point it at a folder every executor can reach"
-        )
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                f"{CHECKPOINT_CONF} is not set; point it at a folder every executor can reach"
+            )
+        # A single-machine session without the setting gets its own scratch folder.
+        root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+        spark.conf.set(CHECKPOINT_CONF, root)
     spark.sparkContext.setCheckpointDir(root)
     return root
 
