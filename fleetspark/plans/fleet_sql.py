@@ -66,6 +66,6 @@ feature_values AS (
 )"""
 
 
-def with_fleet(body: str) -> str:
+def with_fleet(body: str, recursive: bool = False) -> str:
     """Prefix a query body with the shared clean-cycle CTEs."""
-    return f"WITH {CLEAN_CYCLES_CTE}\n{body}"
+    return f"WITH {'RECURSIVE ' if recursive else ''}{CLEAN_CYCLES_CTE}\n{body}"
