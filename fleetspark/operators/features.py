@@ -69,9 +69,11 @@ def add_rolling(df: DataFrame, sensors: list[str], window: int = S.WINDOW,
     """
     halo = window - 1
     rb = F.floor(F.col(IDX) / F.lit(block_size)).cast("long")
-    in_tail = (F.col(IDX) % F.lit(block_size)) >= F.lit(block_size - halo)
+    # A row also serves the frames of the next rows up to ``halo`` positions later, which may lie
+    # in following blocks; it is copied to each of them (once when blocks are larger than the halo).
+    last = F.floor((F.col(IDX) + F.lit(halo)) / F.lit(block_size)).cast("long")
     shifted = (
-        df.withColumn("_shift", F.explode(F.when(in_tail, F.array(F.lit(0), F.lit(1))).otherwise(F.array(F.lit(0)))))
+        df.withColumn("_shift", F.explode(F.sequence(F.lit(0).cast("long"), last - rb)))
         .withColumn("_rblock", rb + F.col("_shift"))
     )
     frame = Window.partitionBy(S.UNIT, "_rblock").orderBy(IDX).rowsBetween(-halo, 0)
