@@ -19,10 +19,13 @@ DEFAULT_BLOCK_SIZE = 8192
 # Order that picks the current version of a (unit_id, cycle) key: the latest received_at wins,
 # then the greater source_file, then the greater line_no.
 VERSION_COLUMNS = ["received_at", "source_file", "line_no"]
+# Records equal in those three are copies; should they still differ, the remaining columns decide,
+# so the merge result never depends on arrival order or partitioning.
+TIE_BREAK_COLUMNS = ["recorded_at", *S.MEASUREMENTS]
 
 
 def version_order():
-    return [F.desc(c) for c in VERSION_COLUMNS]
+    return [F.desc(c) for c in VERSION_COLUMNS + TIE_BREAK_COLUMNS]
 
 
 def with_block(df: DataFrame, block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:

@@ -17,9 +17,19 @@ from fleetspark.functions import safe_corr
 def melt(df: DataFrame, ids: list[str], columns: list[str], name: str = "variable",
          value: str = "value") -> DataFrame:
     """Wide to long, one row per id and column; null readings are kept."""
+    if not columns:
+        return df.select(*ids, F.lit(None).cast("string").alias(name),
+                         F.lit(None).cast("double").alias(value)).filter(F.lit(False))
     return df.unpivot(ids, columns, name, value)
 
 
+def inline_structs(df: DataFrame, head: list, structs: list, fields: dict[str, str]) -> DataFrame:
+    """``select(*head, inline(array(*structs)))``; with no structs an empty table of the same shape."""
+    if structs:
+        return df.select(*head, F.inline(F.array(*structs)))
+    return df.select(*head, *[F.lit(None).cast(t).alias(n) for n, t in fields.items()]).filter(F.lit(False))
+
+
 def value_counts(long: DataFrame, groups: list[str], value: str = "value") -> DataFrame:
     """Distinct non-null values per group with their multiplicity and running position.
 

@@ -12,17 +12,19 @@ _MEASURE_COLS = ",\n      ".join(
     f"CASE WHEN isnan({c}) THEN NULL ELSE {c} END AS {c}" for c in S.MEASUREMENTS
 )
 _SENSOR_LIST = ", ".join(S.SENSORS)
+_ORDER_COLS = ", ".join(f"{c} DESC" for c in S.MEASUREMENTS)
 
 # Clean cycles (latest version per key, NaN as null), labels, long sensor table, kept sensors.
 CLEAN_CYCLES_CTE = f"""
 clean AS (
   SELECT * EXCLUDE (rn) FROM (
-    SELECT unit_id, cycle,
-      {_MEASURE_COLS},
-      recorded_at, received_at, source_file, line_no,
-      row_number() OVER (PARTITION BY unit_id, cycle
-                         ORDER BY received_at DESC, source_file DESC, line_no DESC) AS rn
-    FROM engine_cycles) WHERE rn = 1
+    SELECT *, row_number() OVER (PARTITION BY unit_id, cycle
+                                 ORDER BY received_at DESC, source_file DESC, line_no DESC, recorded_at DESC,
+                                          {_ORDER_COLS}) AS rn
+    FROM (SELECT unit_id, cycle,
+            {_MEASURE_COLS},
+            recorded_at, received_at, source_file, line_no
+          FROM engine_cycles)) WHERE rn = 1
 ),
 labelled AS (
   SELECT *, max(cycle) OVER (PARTITION BY unit_id) AS max_cycle,

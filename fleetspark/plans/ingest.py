@@ -64,11 +64,14 @@ def stream_risk_alerts(spark: SparkSession, root: str, model_id: int = 13, work_
 
 
 _CURRENT_SQL = """
-SELECT unit_id, cycle, {cols}, recorded_at, received_at, source_file, line_no FROM (
+SELECT * EXCLUDE (rn) FROM (
   SELECT *, row_number() OVER (PARTITION BY unit_id, cycle
-                               ORDER BY received_at DESC, source_file DESC, line_no DESC) AS rn
-  FROM engine_cycles) WHERE rn = 1""".format(
-    cols=", ".join(f"CASE WHEN isnan({c}) THEN NULL ELSE {c} END AS {c}" for c in S.MEASUREMENTS))
+                               ORDER BY received_at DESC, source_file DESC, line_no DESC, recorded_at DESC, {order})
+            AS rn
+  FROM (SELECT unit_id, cycle, {cols}, recorded_at, received_at, source_file, line_no FROM engine_cycles))
+WHERE rn = 1""".format(
+    cols=", ".join(f"CASE WHEN isnan({c}) THEN NULL ELSE {c} END AS {c}" for c in S.MEASUREMENTS),
+    order=", ".join(f"{c} DESC" for c in S.MEASUREMENTS))
 
 UPSERT_ENGINE_CYCLES_SQL = _CURRENT_SQL
 STREAM_CYCLE_INGEST_SQL = _CURRENT_SQL

@@ -91,7 +91,8 @@ def recent_level_by_status(spark: SparkSession, root: str) -> DataFrame:
                  F.col(f"d_{s}").alias("mean_roll_std"))
         for s in kept
     ]
-    return wide.select("failure", "rows", F.inline(F.array(*structs))).select(
+    return P.inline_structs(wide, ["failure", "rows"], structs, {
+        "sensor": "string", "mean_roll_mean": "double", "mean_roll_std": "double"}).select(
         "failure", "sensor", "rows", "mean_roll_mean", "mean_roll_std")
 
 
@@ -256,9 +257,10 @@ def target_correlation(spark: SparkSession, root: str) -> DataFrame:
     f = fleet(spark, root)
     from fleetspark.functions import safe_corr
 
-    wide = f.labelled.agg(*[safe_corr(s, "failure").alias(s) for s in f.kept])
+    wide = f.labelled.agg(F.count(F.lit(1)).alias("_n"), *[safe_corr(s, "failure").alias(s) for s in f.kept])
     structs = [F.struct(F.lit(s).alias("sensor"), F.col(s).alias("corr")) for s in f.kept]
-    long = wide.select(F.inline(F.array(*structs))).withColumn("abs_corr", F.abs("corr"))
+    long = P.inline_structs(wide, [], structs, {"sensor": "string", "corr": "double"}).withColumn(
+        "abs_corr", F.abs("corr"))
     rank = F.row_number().over(Window.orderBy(F.desc_nulls_last("abs_corr"), P.sensor_order("sensor")))
     return long.select("sensor", "corr", "abs_corr", rank.cast("int").alias("rank"))
 
@@ -277,7 +279,8 @@ def unit_trend(spark: SparkSession, root: str) -> DataFrame:
     wide = f.clean.groupBy(S.UNIT).agg(*aggs)
     structs = [F.struct(F.lit(s).alias("sensor"), F.col(f"f_{s}").alias("first_value"),
                         F.col(f"l_{s}").alias("last_value")) for s in kept]
-    long = wide.select(S.UNIT, "last_cycle", F.inline(F.array(*structs)))
+    long = P.inline_structs(wide, [S.UNIT, "last_cycle"], structs, {
+        "sensor": "string", "first_value": "double", "last_value": "double"})
     delta = F.col("last_value") - F.col("first_value")
     return long.select(
         S.UNIT, "sensor", "first_value", "last_value", delta.alias("delta"),

@@ -34,6 +34,8 @@ def _norm(v):
         return None
     if isinstance(v, float) and math.isnan(v):
         return None
+    if v is pd.NaT:
+        return None
     if hasattr(v, "item") and not isinstance(v, (list, tuple)):
         try:
             return _norm(v.item())
