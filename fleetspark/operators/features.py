@@ -14,19 +14,29 @@ from pyspark.sql import functions as F
 
 from fleetspark import schema as S
 from fleetspark.functions import status_text
-from fleetspark.operators.cleaning import BLOCK, DEFAULT_BLOCK_SIZE, current_cycles, kept_sensors
+from fleetspark.operators.cleaning import BLOCK, DEFAULT_BLOCK_SIZE, current_cycles, kept_sensors, with_block
 
 IDX = "_idx"
 
 
-def label_blocks(blocked_clean: DataFrame) -> DataFrame:
+def label_blocks(blocked_clean: DataFrame, landed_keys: DataFrame | None = None,
+                 block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
     """Adds max_cycle and the 0-based row index within the unit to blocked clean cycles.
 
-    Expects the output of ``current_cycles(..., keep_block=True)``.
+    Expects the output of ``current_cycles(..., keep_block=True)``. Block statistics come from
+    ``landed_keys`` (the landed (unit_id, cycle) pairs; each distinct pair is one clean row) when
+    given: a two-column scan with map-side de-duplication instead of a second pass over the
+    merged rows.
     """
-    stats = blocked_clean.groupBy(S.UNIT, BLOCK).agg(
-        F.count(F.lit(1)).alias("_rows"), F.max(S.CYCLE).alias("_blk_max")
-    )
+    if landed_keys is not None:
+        distinct_keys = with_block(landed_keys.select(S.UNIT, S.CYCLE), block_size).select(
+            S.UNIT, BLOCK, S.CYCLE).distinct()
+        stats = distinct_keys.groupBy(S.UNIT, BLOCK).agg(
+            F.count(F.lit(1)).alias("_rows"), F.max(S.CYCLE).alias("_blk_max"))
+    else:
+        stats = blocked_clean.groupBy(S.UNIT, BLOCK).agg(
+            F.count(F.lit(1)).alias("_rows"), F.max(S.CYCLE).alias("_blk_max")
+        )
     w_unit = Window.partitionBy(S.UNIT)
     w_before = Window.partitionBy(S.UNIT).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
     offsets = stats.select(
@@ -57,7 +67,7 @@ def labelled_cycles(raw: DataFrame, horizon: int = S.HORIZON,
                     block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
     """Clean cycles with max_cycle, rul, failure, status and life_fraction (internal columns kept)."""
     clean = current_cycles(raw, block_size=block_size, keep_block=True)
-    return add_labels(label_blocks(clean), horizon)
+    return add_labels(label_blocks(clean, raw, block_size), horizon)
 
 
 def add_rolling(df: DataFrame, sensors: list[str], window: int = S.WINDOW,
