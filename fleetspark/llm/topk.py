@@ -1,10 +1,10 @@
 """Exact top-k search by inner product with a three-phase uniform threshold.
 
 The components of the vectors are cut into a few lists, each of which gives every candidate a partial
-score. Phase one gathers the best entries of each list and, from their known sums, a cutoff that the
-k best totals certainly reach. A total can only reach it if some partial score reaches its even share,
-so phase two collects just those entries and tightens the cutoff with them. Phase three resolves the
-exact totals of the candidates that could still be among the best.
+score. Phase one gathers the best entries of each list from every block of rows; the k-th best of their
+totals is a cutoff that the k best overall certainly reach. The cutoff goes back to the blocks. A total
+can only reach it if some partial score reaches its even share, so phase two looks at just those entries
+and collects the ones that suffice. Phase three resolves their scores exactly, in whole numbers.
 """
 
 from __future__ import annotations
@@ -21,6 +21,8 @@ from fleetspark.llm.vectors import block_pairs, same_width, search_rows, unpacke
 
 LISTS = 4
 SCALE = 1024
+QUERIES_SCORED_AT_ONCE = 32
+ROUNDING = 1e-9
 
 
 def quantized(vector: Column) -> Column:
@@ -28,73 +30,55 @@ def quantized(vector: Column) -> Column:
     return F.transform(vector, lambda x: F.floor(x.cast("double") * SCALE).cast("long"))
 
 
-def _partial_scores(row: dict) -> Iterator[tuple[np.ndarray, np.ndarray, int, np.ndarray]]:
-    """(query ids, candidate ids, list, scores of each query and candidate) for each list of a block pair."""
+def _partial_scores(row: dict) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """(query ids, candidate ids, scores by list, query and candidate) for a few queries at a time."""
     names, vectors = unpacked(row["ids"], row["data"], row["width"])
     asked, queries = unpacked(row["query_ids"], row["query_data"], row["query_width"])
     queries, vectors = same_width(queries, vectors)
-    for i, (a, b) in enumerate(zip(np.array_split(queries, LISTS, axis=1), np.array_split(vectors, LISTS, axis=1), strict=True)):
-        # Whole numbers below 2^53 are exact in double precision; larger sums are taken in 64-bit integers.
-        exact = a.size == 0 or b.size == 0 or np.abs(a).max() * np.abs(b).max() * a.shape[1] < 2**53
-        scores = a @ b.T if exact else a.astype(np.int64) @ b.astype(np.int64).T
-        scores = scores.astype(np.int64)
-        yield asked, names, i, scores
+    parts = [part.T for part in np.array_split(vectors, LISTS, axis=1)]
+    for start in range(0, len(asked), QUERIES_SCORED_AT_ONCE):
+        some = slice(start, start + QUERIES_SCORED_AT_ONCE)
+        yield asked[some], names, np.stack([a @ b for a, b in zip(np.array_split(queries[some], LISTS, axis=1), parts, strict=True)])
 
 
-def _rows(columns: dict[str, list[np.ndarray]]) -> pa.RecordBatch:
-    return pa.RecordBatch.from_pydict({name: pa.array(np.concatenate(parts).astype(np.int64)) for name, parts in columns.items()})
+def _local_lists(pairs: DataFrame, k: int) -> DataFrame:
+    """(query_id, vec_id, total) of the k best entries of each list in each block."""
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in (row for batch in batches for row in batch.to_pylist()):
+            for asked, names, scores in _partial_scores(row):
+                # One more than k, since a query's own row is no candidate.
+                most = min(k + 1, len(names))
+                best = np.concatenate(np.argpartition(-scores, most - 1, axis=2)[:, :, :most], axis=1)
+                totals = np.take_along_axis(scores.sum(axis=0), best, axis=1)
+                columns = [np.repeat(asked, best.shape[1]), names[best].ravel(), totals.ravel()]
+                yield pa.RecordBatch.from_arrays([pa.array(column) for column in columns], ["query_id", "vec_id", "total"])
 
-def _best_entries(pairs: DataFrame, k: int) -> DataFrame:
-    """The k best entries of each list and query in each block, and the list's smallest score there."""
+    return pairs.mapInArrow(run, "query_id bigint, vec_id bigint, total double").where("query_id <> vec_id").distinct()
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                for asked, names, i, scores in _partial_scores(row):
-                    scores_known = np.where(asked[:, None] == names[None, :], np.iinfo(np.int64).min, scores)
-                    most = min(k, len(names))
-                    best = np.argpartition(-scores_known.astype(float), most - 1, axis=1)[:, :most]
-                    found = {
-                        "query_id": [np.repeat(asked, most)],
-                        "list": [np.full(best.size, i)],
-                        "vec_id": [names[best].ravel()],
-                        "score": [np.take_along_axis(scores, best, axis=1).ravel()],
-                        "floor": [np.repeat(scores.min(axis=1), most)],
-                    }
-                    yield _rows(found)
-
-    found = pairs.mapInArrow(run, "query_id bigint, list bigint, vec_id bigint, score bigint, floor bigint")
-    return found.where("query_id <> vec_id")
-
-
-def _entries_above(pairs: DataFrame, cutoffs: DataFrame) -> DataFrame:
-    """Per query and candidate with a partial score at its share of the cutoff or above: total bounds."""
+
+def _sufficient_entries(pairs: DataFrame, cutoffs: DataFrame) -> DataFrame:
+    """(query_id, vec_id) of all candidates whose total reaches the query's cutoff."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                share = {x["query_id"]: x for x in row["cutoffs"]}
-                low = high = reached = None
-                for asked, names, i, scores in _partial_scores(row):
-                    if low is None:
-                        low, high = np.zeros_like(scores), np.zeros_like(scores)
-                        reached = np.zeros(scores.shape, dtype=bool)
-                    floor = np.array([share[q]["floors"][i] if q in share else 0 for q in asked.tolist()])[:, None]
-                    gap = np.array([share[q]["gap"] if q in share else 0 for q in asked.tolist()])[:, None]
-                    seen = scores - floor >= gap
-                    reached |= seen
-                    low += np.where(seen, scores, floor)
-                    high += np.where(seen, scores, floor + gap)
-                cutoff = np.array([share[q]["cutoff"] if q in share else 0 for q in asked.tolist()])[:, None]
-                a, b = np.nonzero(reached & (high >= cutoff) & (asked[:, None] != names[None, :]))
-                yield _rows({"query_id": [asked[a]], "vec_id": [names[b]], "low": [low[a, b]], "high": [high[a, b]]})
-
-    # A block of queries gets the cutoffs of its own queries, and those only.
-    ids = pairs.select("query_ids").distinct()
-    spread = ids.mapInArrow(_listed, "query_ids binary, query_id bigint").join(cutoffs, "query_id")
-    grouped = spread.groupBy("query_ids").agg(F.collect_list(F.struct("query_id", "cutoff", "gap", "floors")).alias("cutoffs"))
-    return pairs.join(written(grouped, "block-cutoffs"), "query_ids").mapInArrow(run, "query_id bigint, vec_id bigint, low bigint, high bigint")
+        for row in (row for batch in batches for row in batch.to_pylist()):
+            known = {found["query_id"]: found["cutoff"] for found in row["cutoffs"]}
+            for asked, names, scores in _partial_scores(row):
+                cutoff = np.array([known.get(query, -np.inf) for query in asked.tolist()])
+                floors = scores.min(axis=2)
+                share = (cutoff - floors.sum(axis=0)) / LISTS
+                reached = (scores - floors[:, :, None] >= (share - 1)[None, :, None]).any(axis=0)
+                a, b = np.nonzero(reached & (asked[:, None] != names[None, :]))
+                enough = scores[:, a, b].sum(axis=0) >= cutoff[a]
+                yield pa.RecordBatch.from_arrays([pa.array(asked[a[enough]]), pa.array(names[b[enough]])], ["query_id", "vec_id"])
+
+    # Each block of queries carries the cutoffs of its own queries.
+    listed = pairs.select("query_ids").distinct().mapInArrow(_listed, "query_ids binary, query_id bigint").join(cutoffs, "query_id")
+    grouped = listed.groupBy("query_ids").agg(F.collect_list(F.struct("query_id", "cutoff")).alias("cutoffs"))
+    with_cutoffs = pairs.join(written(grouped, "block-cutoffs"), "query_ids", "left").withColumn(
+        "cutoffs", F.coalesce("cutoffs", F.array().cast("array<struct<query_id: bigint, cutoff: double>>"))
+    )
+    return with_cutoffs.mapInArrow(run, "query_id bigint, vec_id bigint")
 
 
 def _listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -104,12 +88,6 @@ def _listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array([packed] * len(names), pa.binary()), pa.array(names)], ["query_ids", "query_id"])
 
 
-def _kth_highest(scores: DataFrame, column: str, k: int) -> DataFrame:
-    """(query_id, kth) for queries with at least k rows."""
-    ranked = scores.withColumn("rank", F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc(column))))
-    return ranked.where(F.col("rank") == k).select("query_id", F.col(column).alias("kth"))
-
-
 def exact_top_k(vectors: DataFrame, is_query: Column, k: int = 10, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
     """(query_id, rank, vec_id, score): the k highest inner products of each query among all other rows.
 
@@ -123,25 +101,14 @@ def exact_top_k(vectors: DataFrame, is_query: Column, k: int = 10, id_col: str =
     queries = clean.where("asked").select("id", "vector")
     pairs = block_pairs(queries, clean.select("id", "vector"), copies=k + 1)
 
-    # Phase one: the best entries of each list, and sums that are certain from them.
-    local = written(_best_entries(pairs, k), "local-scores")
-    floors = local.groupBy("query_id", "list").agg(F.min("floor").alias("floor"))
-    lists = floors.groupBy("query_id").agg(F.transform(F.sort_array(F.collect_list(F.struct("list", "floor"))), lambda x: x["floor"]).alias("floors"))
-    lists = lists.withColumn("base", F.aggregate("floors", F.lit(0).cast("long"), lambda a, x: a + x))
-    known = local.join(floors.withColumnRenamed("floor", "least"), ["query_id", "list"])
-    sums = known.groupBy("query_id", "vec_id").agg(F.sum(F.col("score") - F.col("least")).alias("above"))
-    # A query with fewer than k candidates has no cutoff: its base admits them all.
-    cutoffs = lists.join(_kth_highest(sums, "above", k), "query_id", "left").select(
-        "query_id",
-        "floors",
-        (F.col("base") + F.coalesce("kth", F.lit(0))).alias("cutoff"),
-        F.floor(F.coalesce("kth", F.lit(0)) / LISTS).alias("gap"),
-    )
+    # Phase one: the k-th best total among the local lists is certainly reached by the k best overall.
+    ranked = _local_lists(pairs, k).withColumn("rank", F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("total"))))
+    # Double precision may round very large sums; the allowance keeps the cutoff safe.
+    safe = F.col("total") - F.abs("total") * ROUNDING
+    cutoffs = written(ranked.where(F.col("rank") == k).select("query_id", safe.alias("cutoff")), "cutoffs")
 
-    # Phase two: entries at their share of the cutoff or above, and the tighter cutoff they prove.
-    entries = written(_entries_above(pairs, written(cutoffs, "cutoffs")), "collected-entries")
-    tighter = _kth_highest(entries, "low", k)
-    open_pairs = entries.join(tighter, "query_id", "left").where(F.col("high") >= F.coalesce("kth", "low")).select("query_id", "vec_id")
+    # Phase two: what reaches the cutoff. A query with fewer than k candidates has none and keeps all.
+    open_pairs = written(_sufficient_entries(pairs, cutoffs), "sufficient-entries")
 
     # Phase three: exact totals of what is left.
     named = clean.select("id", "vector")
