@@ -13,6 +13,7 @@ from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -27,18 +28,22 @@ from fleetspark.llm.common import slices, written
 LABELLED_TEXTS = 20_000
 LEXICON_ENTRIES = 20_000
 LEAST_TEXTS = 3
-LEAST_WEIGHT = 1.5
-BEGINNINGS = (4, 5, 6, 7)
+LEAST_WEIGHT = 2.0
+# Lengths of the word beginnings, in bytes of UTF-8 like all words here.
+BEGINNINGS = (4, 5, 6, 7, 8)
 
 INSULTS = frozenset(
     "bastard bitch clown coward crap creep cretin damn degenerate disgusting dumb dumbass failure fool freak garbage hate idiot imbecile "
-    "jerk loser lunatic moron parasite pathetic pig psycho rat repulsive scum shit slut stupid trash ugly vermin whore worthless wretch".split()
+    "jerk loser lunatic moron parasite pathetic pig psycho rat repulsive scum shit slut stupid trash ugly vermin whore worthless wretch".encode().split()
+)
+SECOND_PERSON = frozenset(
+    "you your yours yourself u ur du dich dir dein deine ihr euch tu toi te ton ta tes vous votre vos ti tú tus usted ustedes vosotros".encode().split()
 )
-SECOND_PERSON = frozenset("you your yours yourself u ur du dich dir dein deine ihr euch tu toi te ton ta tes vous votre vos ti tú tus usted ustedes vosotros".split())
 NEAR_WORDS = 4
 # Symbols put inside or after words to disguise them are dropped; digits that stand for letters are read as those.
-_PLAIN = {ord(symbol): None for symbol in "*#$%&!?.,;:'\"^~`|"} | {ord(a): b for a, b in zip("013457@", "oieasta", strict=True)}
-_DISGUISED = re.compile(r"[^\W\d_]+(?:[*#$%&@^~!|.]+|\d+)[^\W\d_]+")
+_DROPPED = b"*#$%&!?.,;:'\"^~`|"
+_READ_AS = bytes.maketrans(b"013457@", b"oieasta")
+_DISGUISE = re.compile(rb"[*#$%@^~|]+(?=[A-Za-z])")
 FEATURES = 10
 
 
@@ -46,11 +51,11 @@ FEATURES = 10
 class Lexicon:
     """In how many toxic and other labelled texts each word or beginning (marked by *) occurs."""
 
-    entries: dict[str, tuple[int, int]]
+    entries: dict[bytes, tuple[int, int]]
     toxic: int
     other: int
 
-    def weight(self, entry: str, label: int | None = None) -> float:
+    def weight(self, entry: bytes, label: int | None = None) -> float:
         """Cautious log odds of an entry. A labelled text's own count is left out, so it cannot vouch for itself."""
         toxic, other = self.entries.get(entry, (0, 0))
         toxic, other = toxic - (label == 1), other - (label == 0)
@@ -60,44 +65,53 @@ class Lexicon:
         return max(0.0, math.log(odds) - 2 / math.sqrt(toxic))
 
 
-def plain_words(text: str) -> list[str]:
-    return text.lower().translate(_PLAIN).split()
-
-
-def _entries(word: str) -> list[str]:
-    return [word, *[word[:size] + "*" for size in BEGINNINGS if len(word) >= size]]
-
-
-def text_features(text: str | None, lexicon: Lexicon, heads: frozenset[str], label: int | None = None) -> list[float]:
-    """The dense features of a whole text; all zero for an empty one."""
-    text = text or ""
-    words = plain_words(text)
-    if not words:
-        return [0.0] * FEATURES
-    weights = {}
-    for word in set(words):
-        weight = 5.0 if word in INSULTS else 0.0
-        if word[:4] in heads:
-            weight = max(weight, *(lexicon.weight(entry, label) for entry in _entries(word)))
-        if weight > 0:
-            weights[word] = weight
-    hits = [i for i, word in enumerate(words) if word in weights] if weights else []
-    near = sum(not SECOND_PERSON.isdisjoint(words[max(0, i - NEAR_WORDS) : i + NEAR_WORDS + 1]) for i in hits)
-    strengths = sorted((weights[words[i]] for i in hits), reverse=True)
-    insults = sum(words[i] in INSULTS for i in hits)
-    capitals = sum(map(str.isupper, text))
-    return [
-        insults / len(words),
-        math.log1p(insults),
-        sum(strengths) / len(words),
-        sum(strengths[:5]),
-        strengths[0] if strengths else 0.0,
-        near / len(words),
-        capitals / len(text),
-        (text.count("!") + text.count("?")) / len(text),
-        len(_DISGUISED.findall(text)) / len(words),
-        math.log1p(len(words)),
-    ]
+class FeatureReader:
+    """Computes the dense features of whole texts with one lexicon."""
+
+    def __init__(self, lexicon: Lexicon):
+        self.lexicon = lexicon
+        self.heads = frozenset(entry.rstrip(b"*")[:4] for entry in lexicon.entries)
+        self.weights = {None: {entry: lexicon.weight(entry) for entry in lexicon.entries}}
+        for label in (0, 1):
+            self.weights[label] = {entry: lexicon.weight(entry, label) for entry in lexicon.entries}
+
+    def features(self, text: str | None, label: int | None = None) -> list[float]:
+        """All zero for a text without words."""
+        data = (text or "").encode()
+        words = plain_words(text or "")
+        if not words:
+            return [0.0] * FEATURES
+        distinct, known = set(words), self.weights[label].get
+        weights = {word: 5.0 for word in INSULTS & distinct}
+        for word in [word for word in distinct if word[:4] in self.heads]:
+            weight = max([known(entry, 0.0) for entry in _entries(word)])
+            if weight > 0:
+                weights[word] = max(weight, weights.get(word, 0.0))
+        hits = [i for i, word in enumerate(words) if word in weights] if weights else []
+        near = sum(not SECOND_PERSON.isdisjoint(words[max(0, i - NEAR_WORDS) : i + NEAR_WORDS + 1]) for i in hits)
+        strengths = sorted((weights[words[i]] for i in hits), reverse=True)
+        insults = sum(words[i] in INSULTS for i in hits)
+        codes = np.frombuffer(data, dtype=np.uint8)
+        return [
+            insults / len(words),
+            math.log1p(insults),
+            sum(strengths) / len(words),
+            sum(strengths[:5]),
+            strengths[0] if strengths else 0.0,
+            near / len(words),
+            np.count_nonzero((codes >= ord("A")) & (codes <= ord("Z"))) / len(data),
+            (data.count(b"!") + data.count(b"?")) / len(data),
+            len(_DISGUISE.findall(data)) / len(words),
+            math.log1p(len(words)),
+        ]
+
+
+def plain_words(text: str) -> list[bytes]:
+    return text.lower().encode().translate(_READ_AS, _DROPPED).split()
+
+
+def _entries(word: bytes) -> list[bytes]:
+    return [word, *[word[:size] + b"*" for size in BEGINNINGS if len(word) >= size]]
 
 
 def _count_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -111,18 +125,18 @@ def _count_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     yield pa.RecordBatch.from_pydict({"entry": entries, "toxic": [0] * len(entries), "other": [counts[0][x] for x in entries]}, _COUNTS)
 
 
-_COUNTS = pa.schema([("entry", pa.string()), ("toxic", pa.int64()), ("other", pa.int64())])
+_COUNTS = pa.schema([("entry", pa.binary()), ("toxic", pa.int64()), ("other", pa.int64())])
 
 
 def learn_lexicon(labelled: DataFrame) -> Lexicon:
     """The strongest entries of ``labelled(text, label)``; at most ``LEXICON_ENTRIES`` reach the driver."""
     totals = {row.label: row.n for row in labelled.groupBy("label").agg(F.count("*").alias("n")).collect()}
     toxic, other = totals.get(1, 0), totals.get(0, 0)
-    counts = labelled.select("text", "label").mapInArrow(_count_entries, "entry string, toxic bigint, other bigint")
+    counts = labelled.select("text", "label").mapInArrow(_count_entries, "entry binary, toxic bigint, other bigint")
     summed = counts.groupBy("entry").agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other")).where(F.col("toxic") >= LEAST_TEXTS)
     odds = F.log((F.col("toxic") + 0.5) / (toxic + 1) * (other + 1) / (F.col("other") + 0.5)) - 2 / F.sqrt("toxic")
     best = summed.withColumn("weight", odds).where(F.col("weight") >= LEAST_WEIGHT).orderBy(F.desc("weight"), "entry").limit(LEXICON_ENTRIES)
-    return Lexicon({row.entry: (row.toxic, row.other) for row in best.collect()}, toxic, other)
+    return Lexicon({bytes(row.entry): (row.toxic, row.other) for row in best.collect()}, toxic, other)
 
 
 @dataclass(frozen=True)
@@ -147,13 +161,13 @@ class ToxicityModel:
 
 def with_features(docs: DataFrame, lexicon: Lexicon, text_col: str, label_col: str | None = None) -> DataFrame:
     """``docs`` with the text, its last column, replaced by its features."""
-    heads = frozenset(entry.rstrip("*")[:4] for entry in lexicon.entries)
     others = [name for name in docs.columns if name != text_col]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        reader = FeatureReader(lexicon)
         for batch in slices(batches):
             labels = batch.column(others.index(label_col)).to_pylist() if label_col else [None] * batch.num_rows
-            found = [text_features(text, lexicon, heads, label) for text, label in zip(batch.column(len(others)).to_pylist(), labels, strict=True)]
+            found = [reader.features(text, label) for text, label in zip(batch.column(len(others)).to_pylist(), labels, strict=True)]
             yield pa.RecordBatch.from_arrays([*batch.columns[: len(others)], pa.array(found, pa.list_(pa.float64()))], [*others, "features_"])
 
     source = docs.select(*others, text_col)
