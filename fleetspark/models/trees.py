@@ -21,7 +21,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-MAX_NODES = 1_000_000  # the node table is collected to build expressions; refuse absurd sizes
 
 
 @dataclass
@@ -193,8 +192,6 @@ def load_model(spark: SparkSession, nodes: DataFrame, model_id: int) -> TreeMode
     n = rows.count()
     if n == 0:
         raise ValueError(f"no stored model with id {model_id}")
-    if n > MAX_NODES:
-        raise ValueError(f"model {model_id} has {n} nodes, above the {MAX_NODES} limit for in-memory scoring")
     trees: dict[int, dict[int, Node]] = {}
     weights: dict[int, float] = {}
     kind = None

@@ -17,19 +17,21 @@ MODEL = "model_name"
 LABEL = "failure"
 PROB = "probability"
 
-_PER_OCTAVE = 256.0
-_SPAN = 1_000_000  # keys of p <= 0.5 stay below this; keys of p > 0.5 lie above it
+_PER_OCTAVE = 4096  # buckets per halving of the distance to 0 or 1
+_FINE = 65_536
+_OCTAVES = 1100  # more than a double has
 
 
-def score_bucket(p: str | Column = PROB) -> Column:
+def score_bucket(p: str | Column = PROB, per_octave: int = _PER_OCTAVE) -> Column:
     """Order-preserving bucket of a probability in [0, 1]; finer near 0 and near 1."""
     c = F.col(p) if isinstance(p, str) else p
-    low = F.floor(F.log2(c) * F.lit(_PER_OCTAVE))
-    high = F.lit(2 * _SPAN) - F.floor(F.log2(F.lit(1.0) - c) * F.lit(_PER_OCTAVE))
+    span = _OCTAVES * per_octave
+    low = F.floor(F.log2(c) * F.lit(float(per_octave)))
+    high = F.lit(2 * span) - F.floor(F.log2(F.lit(1.0) - c) * F.lit(float(per_octave)))
     return (
-        F.when(c <= 0, F.lit(-_SPAN))
+        F.when(c <= 0, F.lit(-2 * span))
         .when(c <= 0.5, low)
-        .when(c >= 1, F.lit(4 * _SPAN))
+        .when(c >= 1, F.lit(4 * span))
         .otherwise(high)
     ).cast("long")
 
@@ -117,7 +119,7 @@ def approx_auc(valid: DataFrame) -> DataFrame:
     The error is at most half the share of (positive, negative) pairs that share a bucket, which
     log-spaced buckets keep small. Only bucket totals are shuffled.
     """
-    b = valid.groupBy(MODEL, score_bucket(PROB).alias("_b")).agg(
+    b = valid.groupBy(MODEL, score_bucket(PROB, _FINE).alias("_b")).agg(
         F.count_if(F.col(LABEL) == 1).alias("pos"), F.count_if(F.col(LABEL) == 0).alias("neg"))
     lower = Window.partitionBy(MODEL).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     w = b.select(MODEL, "pos", "neg", F.coalesce(F.sum("neg").over(lower), F.lit(0)).alias("_below"))
@@ -161,6 +163,8 @@ def log_loss_accuracy(valid: DataFrame, eps: float = 1e-7) -> DataFrame:
 def nearest_point(points: DataFrame, target: float = 0.20) -> DataFrame:
     """The ROC point nearest a target false-positive rate; ties to lower fpr, then higher tpr."""
     key = F.struct(F.abs(F.col("fpr") - F.lit(target)).alias("d"), F.col("fpr"), (-F.col("tpr")).alias("t"))
+    key = F.when(F.col("fpr").isNotNull(), key)
     best = F.min_by(F.struct("threshold", "fpr", "tpr"), key)
-    return points.filter(F.col("fpr").isNotNull()).groupBy(MODEL).agg(best.alias("_b")).select(
+    # A model without negatives has no rate to compare and keeps a row of nulls.
+    return points.groupBy(MODEL).agg(best.alias("_b")).select(
         MODEL, "_b.threshold", "_b.fpr", "_b.tpr")

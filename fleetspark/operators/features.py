@@ -70,6 +70,13 @@ def labelled_cycles(raw: DataFrame, horizon: int = S.HORIZON,
     return add_labels(label_blocks(clean), horizon)
 
 
+def labelled_keys(raw: DataFrame, horizon: int = S.HORIZON, block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
+    """unit_id and cycle of every clean cycle with its labels, from a scan of those two columns."""
+    keys = with_block(raw.select(S.UNIT, S.CYCLE), block_size).repartition(S.UNIT, BLOCK).distinct()
+    placed = keys.withColumn("_pos", F.row_number().over(Window.partitionBy(S.UNIT, BLOCK).orderBy(S.CYCLE)))
+    return add_labels(label_blocks(placed), horizon).drop(BLOCK, IDX)
+
+
 def add_rolling(df: DataFrame, sensors: list[str], window: int = S.WINDOW,
                 min_periods: int = S.MIN_PERIODS, block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
     """roll_mean_<s> and roll_std_<s> over the row and the window-1 rows before it, by cycle.
@@ -113,10 +120,3 @@ def build_feature_table(raw: DataFrame, kept: list[str] | None = None, horizon:
     feats = add_rolling(labelled, kept, window=window, block_size=block_size)
     return feats.drop(BLOCK, IDX), kept
 
-
-def feature_columns(df: DataFrame, kept: list[str]) -> list[str]:
-    names = S.feature_names(kept)
-    missing = [c for c in names if c not in df.columns]
-    if missing:
-        raise ValueError(f"feature rows lack columns {missing}")
-    return names

@@ -153,12 +153,15 @@ def correlation_pairs(df: DataFrame, variables: list[str], complete: bool = Fals
         from pyspark.ml.stat import Correlation
 
         vec = VectorAssembler(inputCols=variables, outputCol="_v", handleInvalid="error").transform(data)
-        if data.limit(2).count() < 2:
+        ends = data.agg(F.count(F.lit(1)).alias("n_"), *[(F.min(v) == F.max(v)).alias(v) for v in variables]).first()
+        # A constant variable correlates with nothing, itself included.
+        constant = {v for v in variables if ends[v]}
+        if ends["n_"] < 2:
             rows = [(a, b, None) for a in variables for b in variables]
         else:
             m = Correlation.corr(vec.select("_v"), "_v", "pearson").head()[0].toArray()
             rows = [
-                (a, b, None if m[i, j] != m[i, j] else float(max(-1.0, min(1.0, m[i, j]))))
+                (a, b, None if a in constant or b in constant or m[i, j] != m[i, j] else float(max(-1.0, min(1.0, m[i, j]))))
                 for i, a in enumerate(variables) for j, b in enumerate(variables)
             ]
         return spark.createDataFrame(rows, "col_a string, col_b string, corr double")

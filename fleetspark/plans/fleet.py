@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetspark import schema as S
 from fleetspark.operators.cleaning import BLOCK, current_cycles, kept_sensors
-from fleetspark.operators.features import IDX, add_rolling, labelled_cycles
+from fleetspark.operators.features import IDX, add_rolling, labelled_cycles, labelled_keys
 from fleetspark.sources.telemetry import read_engine_cycles
 
 
@@ -36,6 +36,11 @@ class Fleet:
         """Clean cycles with max_cycle, rul, failure, status and life_fraction."""
         return labelled_cycles(self.raw, horizon=self.horizon).drop(BLOCK, IDX)
 
+    @property
+    def labels(self) -> DataFrame:
+        """The labels of ``labelled`` by unit_id and cycle alone, for jobs that read no measurement."""
+        return labelled_keys(self.raw, horizon=self.horizon)
+
     @property
     def kept(self) -> list[str]:
         if self._kept is None:

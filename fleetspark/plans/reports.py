@@ -23,7 +23,7 @@ from fleetspark.sources.telemetry import read_table
 def remaining_life_labels(spark: SparkSession, root: str, horizon: int = S.HORIZON) -> DataFrame:
     """Every clean cycle with remaining useful life, failure flag, status text and life fraction."""
     f = Fleet(spark, root, horizon=horizon)
-    return f.labelled.select(S.UNIT, S.CYCLE, F.col("max_cycle").cast("int"), "rul", "failure", "status",
+    return f.labels.select(S.UNIT, S.CYCLE, F.col("max_cycle").cast("int"), "rul", "failure", "status",
                              "life_fraction")
 
 
@@ -48,7 +48,7 @@ FROM pruning""")
 
 def fleet_kpis(spark: SparkSession, root: str) -> DataFrame:
     """Distinct units, clean cycles, imminent-failure rows and the healthy-to-failing ratio."""
-    lab = fleet(spark, root).labelled
+    lab = fleet(spark, root).labels
     agg = lab.agg(
         F.count_distinct(S.UNIT).alias("units"),
         F.count(F.lit(1)).alias("rows"),
@@ -69,7 +69,7 @@ FROM labelled""")
 
 def class_distribution(spark: SparkSession, root: str) -> DataFrame:
     """Count and share of healthy and imminent-failure cycles."""
-    counts = fleet(spark, root).labelled.groupBy("failure").agg(F.count(F.lit(1)).alias("rows"))
+    counts = fleet(spark, root).labels.groupBy("failure").agg(F.count(F.lit(1)).alias("rows"))
     total = F.sum("rows").over(Window.partitionBy(F.lit(1)))
     return counts.select("failure", "rows", (F.col("rows") / total).alias("share"))
 
@@ -180,7 +180,7 @@ FROM feature_values GROUP BY feature, position""")
 
 def rul_histogram(spark: SparkSession, root: str, bins: int = 50) -> DataFrame:
     """Remaining useful life over all clean cycles in equal-width bins, empty bins included."""
-    return P.equal_width_histogram(fleet(spark, root).labelled, "rul", bins)
+    return P.equal_width_histogram(fleet(spark, root).labels, "rul", bins)
 
 
 RUL_HISTOGRAM_SQL = with_fleet("""
@@ -446,3 +446,8 @@ TARGET_CORRELATION_SQL = with_fleet("""
 SELECT sensor, corr, abs(corr) AS abs_corr,
   CAST(row_number() OVER (ORDER BY abs(corr) DESC NULLS LAST, CAST(substr(sensor, 2) AS INTEGER)) AS INTEGER) AS rank
 FROM c""")
+
+
+def build_feature_table(spark: SparkSession, root: str) -> DataFrame:
+    """The feature table: every clean cycle with its labels and the rolling features of kept sensors."""
+    return fleet(spark, root).features

@@ -15,6 +15,7 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetspark.storage import names_in
 from fleetspark.operators.cleaning import current_cycles
 from fleetspark.sources.telemetry import normalise_cycles
 
@@ -36,7 +37,7 @@ class CycleStore:
         rows.write.mode("overwrite").parquet(os.path.join(self.batches, f"batch={bid}"))
 
     def exists(self) -> bool:
-        return os.path.isdir(self.batches) and any(n.startswith("batch=") for n in os.listdir(self.batches))
+        return any(name.startswith("batch=") for name in names_in(self.spark, self.batches))
 
     def current(self) -> DataFrame:
         """The current table: one row per (unit_id, cycle)."""
@@ -49,13 +50,3 @@ class CycleStore:
         path = os.path.join(self.batches, f"batch={batch_id}")
         return self.spark.read.parquet(path).select("unit_id").distinct()
 
-
-def merge_all(store: CycleStore, batches: list[tuple[str, DataFrame]]) -> DataFrame:
-    for bid, df in batches:
-        store.merge(df, bid)
-    return store.current()
-
-
-def landed_batch_ids(df: DataFrame) -> DataFrame:
-    """Landing dates of a landed table, a natural batch key for replaying deliveries in order."""
-    return df.select(F.to_date("received_at").alias("landed")).distinct()

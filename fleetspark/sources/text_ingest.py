@@ -13,15 +13,15 @@ from pyspark.sql import functions as F
 
 from fleetspark import schema as S
 
-INTEGER = r"^[+-]?[0-9]+$"
-DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-NAN = r"^(?i)nan$"
+INTEGER = r"\A[+-]?[0-9]+\z"
+DECIMAL = r"\A[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+NAN = r"\A(?i)nan\z"
 MAX_TOKENS = len(S.TELEMETRY_COLUMNS)
 
 
 def _tokens(line: str | Column) -> Column:
     c = F.col(line) if isinstance(line, str) else line
-    body = F.regexp_replace(c, r"\r$", "")
+    body = F.regexp_replace(c, r"\r\z", "")
     return F.regexp_extract_all(body, F.lit(r"([^ \t]+)"), 1)
 
 
@@ -47,11 +47,11 @@ def parse_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     def number(i: int) -> Column:
         t = F.get(F.col("_tok"), i)
-        return F.when(t.rlike(NAN), F.lit(None).cast("double")).otherwise(t.cast("double"))
+        return F.when(t.rlike(NAN), F.lit(None).cast("double")).otherwise(t.try_cast("double"))
 
     good = checked.filter(F.col("reason").isNull()).select(
         "file_name", F.col("line_no").cast("int").alias("line_no"),
-        F.get(F.col("_tok"), 0).cast("bigint").alias(S.UNIT), F.get(F.col("_tok"), 1).cast("int").alias(S.CYCLE),
+        F.get(F.col("_tok"), 0).try_cast("bigint").alias(S.UNIT), F.get(F.col("_tok"), 1).try_cast("int").alias(S.CYCLE),
         *[number(i + 2).alias(c) for i, c in enumerate(S.MEASUREMENTS)],
     )
     return good, quarantine

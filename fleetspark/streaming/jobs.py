@@ -12,6 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetspark.storage import is_file, names_in
 from fleetspark import schema as S
 from fleetspark.functions import risk_band
 from fleetspark.models.trees import TreeModel
@@ -25,12 +26,12 @@ def landed_stream(spark: SparkSession, path: str, max_files: int | None = None)
     reader = spark.readStream.schema(S.ENGINE_CYCLES_SCHEMA)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(stream_path(path))
+    return reader.parquet(stream_path(spark, path))
 
 
-def stream_path(path: str) -> str:
+def stream_path(spark: SparkSession, path: str) -> str:
     """File streams watch folders; a single landed file is watched through a one-file glob."""
-    if os.path.isfile(path):
+    if is_file(spark, path):
         head, name = os.path.split(path)
         return os.path.join(head, f"{name[:-1]}[{name[-1]}]")
     return path
@@ -82,7 +83,7 @@ def late_arrivals(spark: SparkSession, source: str, work_dir: str, once: bool =
 
 
 def latest_version(spark: SparkSession, out: str) -> DataFrame:
-    versions = sorted(int(n.split("=", 1)[1]) for n in os.listdir(out) if n.startswith("v="))
+    versions = sorted(int(n.split("=", 1)[1]) for n in names_in(spark, out) if n.startswith("v="))
     return spark.read.parquet(os.path.join(out, f"v={versions[-1]}"))
 
 
@@ -123,6 +124,3 @@ def current_alerts(spark: SparkSession, alerts_root: str, touched_root: str) ->
     alerts = spark.read.parquet(alerts_root).drop("b")
     return alerts.join(latest, [S.UNIT, "batch_id"]).select(S.UNIT, S.CYCLE, "probability")
 
-
-def band_of(p: str = "probability"):
-    return risk_band(p)
