@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-
 @dataclass
 class Node:
     feature: str | None
@@ -54,23 +53,40 @@ class TreeModel:
         if missing:
             raise ValueError(f"model {self.model_id} splits on features absent from the rows: {missing}")
 
-    # ------------------------------------------------------------------ scoring on the JVM
-
-    def _tree_expr(self, tree: dict[int, Node], node_id: int, value_of) -> Column:
-        n = tree[node_id]
-        if n.left < 0:
-            return F.lit(float(n.value) if n.value is not None else None).cast("double")
-        go_left = value_of(n.feature) <= F.lit(float(n.threshold))
-        return F.when(go_left, self._tree_expr(tree, n.left, value_of)).otherwise(
-            self._tree_expr(tree, n.right, value_of))
+    # ------------------------------------------------------------------ scoring in Arrow batches
+
+    def _node_arrays(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, list[tuple[int, float]]]:
+        """Feature, threshold, children and value of every node, and the root and weight of every tree."""
+        place = {name: i for i, name in enumerate(self.features)}
+        feature, threshold, children, value, roots = [], [], [], [], []
+        for tree_id, tree in sorted(self.trees.items()):
+            at = {node_id: len(feature) + i for i, node_id in enumerate(tree)}
+            roots.append((at[0], self.weights[tree_id]))
+            for node in tree.values():
+                inner = node.left >= 0
+                feature.append(place[node.feature] if inner else 0)
+                threshold.append(node.threshold if inner else np.nan)
+                children.append((at[node.right], at[node.left]) if inner else (-1, -1))
+                value.append(np.nan if node.value is None else node.value)
+        return np.array(feature), np.array(threshold, dtype=float), np.array(children), np.array(value, dtype=float), roots
 
     def margin(self, value_of=F.col) -> Column:
-        """Weighted sum of reached leaf values (log-odds for boosted models)."""
-        parts = [self._tree_expr(t, 0, value_of) * F.lit(self.weights[tid]) for tid, t in sorted(self.trees.items())]
-        total = parts[0]
-        for p in parts[1:]:
-            total = total + p
-        return total
+        """Weighted sum of reached leaf values (log-odds for boosted models). A missing value goes right."""
+        feature, threshold, children, value, roots = self._node_arrays()
+
+        @F.pandas_udf("double")
+        def total(*columns: pd.Series) -> pd.Series:
+            x = np.column_stack([column.to_numpy(dtype=float) for column in columns])
+            rows, result = np.arange(len(x)), np.zeros(len(x))
+            for root, weight in roots:
+                node = np.full(len(x), root)
+                while (inner := children[node, 0] >= 0).any():
+                    left = x[rows, feature[node]] <= threshold[node]
+                    node = np.where(inner, children[node, left.astype(int)], node)
+                result += value[node] * weight
+            return pd.Series(result)
+
+        return total(*[value_of(name).cast("double") for name in self.features] or [F.lit(0.0)])
 
     def probability(self, value_of=F.col) -> Column:
         m = self.margin(value_of)
