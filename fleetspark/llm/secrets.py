@@ -104,17 +104,16 @@ def update_ledger(versions: DataFrame, ledger: str, rules: tuple[Rule, ...] = RU
     seen = _read(spark, f"{ledger}/scans", SCANS).groupBy("blob").agg(F.flatten(F.collect_set("rules")).alias("done"))
     every = F.array(*[F.lit(rule.key) for rule in rules])
     content = F.coalesce(F.col(text_col), F.lit(""))
-    todo = (
-        versions.select(content_address(content).alias("blob"), content.alias("content"))
-        .dropDuplicates(["blob"])
-        .join(seen, "blob", "left")
-        .select("blob", "content", F.array_except(every, F.coalesce("done", F.array().cast("array<string>"))).alias("todo"))
-        .where(F.size("todo") > 0)
-    )
+
+    def unseen(blobs: DataFrame) -> DataFrame:
+        left = F.array_except(every, F.coalesce("done", F.array().cast("array<string>")))
+        return blobs.join(seen, "blob", "left").withColumn("todo", left).where(F.size("todo") > 0).drop("done")
+
+    todo = unseen(versions.select(content_address(content).alias("blob"), content.alias("content")).dropDuplicates(["blob"]))
     new = written(find_secrets(todo, rules), "secret-findings")
     new.write.mode("append").parquet(f"{ledger}/findings")
     blobs = versions.select(content_address(F.col(text_col)).alias("blob")).distinct()
-    blobs.select("blob", every.alias("rules")).write.mode("append").parquet(f"{ledger}/scans")
+    unseen(blobs).select("blob", F.col("todo").alias("rules")).write.mode("append").parquet(f"{ledger}/scans")
     return _read(spark, f"{ledger}/findings", FINDINGS).where(F.col("rule").isin([rule.key for rule in rules])).distinct()
 
 

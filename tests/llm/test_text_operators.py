@@ -80,6 +80,7 @@ def test_secret_positions_and_incremental_ledger(spark, tmp_path):
     assert Counter(len(row.spans) for row in again) == Counter([2, 2, 2, 0, 0, 0])
     scanned = spark.read.parquet(f"{ledger}/findings")
     assert scanned.count() == scanned.distinct().count()
+    assert spark.read.parquet(f"{ledger}/scans").count() == len(texts)
     assert sorted(row.text or "" for row in without_secrets(table(spark, texts), str(tmp_path / "other")).collect()) == ["", "clean", texts[2]]
 
 
