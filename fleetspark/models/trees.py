@@ -13,7 +13,7 @@ and run in Arrow batches (``mapInPandas``) with small precomputed per-leaf table
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 import numpy as np
 import pandas as pd
@@ -53,6 +53,19 @@ class TreeModel:
         if missing:
             raise ValueError(f"model {self.model_id} splits on features absent from the rows: {missing}")
 
+    def lenient(self, relative: float = 1e-9) -> TreeModel:
+        """This model with thresholds that forgive rounding; a split without feature or threshold gives no value."""
+
+        def mended(node: Node) -> Node:
+            if node.left < 0:
+                return node
+            if node.feature is None or node.threshold is None:
+                return Node(None, None, -1, -1, node.cover, None)
+            return replace(node, threshold=node.threshold + relative * abs(node.threshold))
+
+        trees = {tree_id: {node_id: mended(node) for node_id, node in tree.items()} for tree_id, tree in self.trees.items()}
+        return TreeModel(self.model_id, self.kind, trees, self.weights)
+
     # ------------------------------------------------------------------ scoring in Arrow batches
 
     def _node_arrays(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, list[tuple[int, float]]]:
