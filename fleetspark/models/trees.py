@@ -21,6 +21,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from fleetspark import schema as S
+
 
 @dataclass
 class Node:
@@ -48,6 +50,12 @@ class TreeModel:
     def features(self) -> list[str]:
         return sorted({n.feature for t in self.trees.values() for n in t.values() if n.feature is not None})
 
+    @property
+    def rolled_sensors(self) -> list[str]:
+        """Sensors whose rolling features the model uses."""
+        used = self.features
+        return [s for s in S.SENSORS if S.roll_mean(s) in used or S.roll_std(s) in used]
+
     def check_features(self, available: list[str]) -> None:
         missing = [f for f in self.features if f not in available]
         if missing:
@@ -105,6 +113,11 @@ class TreeModel:
         m = self.margin(value_of)
         return F.lit(1.0) / (F.lit(1.0) + F.exp(-m)) if self.logistic else m
 
+    def known_probability(self) -> Column:
+        """Probability of rows that have every feature of the model, null for others; thresholds forgive rounding."""
+        values = F.array(F.lit(0.0), *[F.col(name).cast("double") for name in self.features])
+        return F.when(F.forall(values, lambda x: x.isNotNull()), self.lenient().probability())
+
     # ------------------------------------------------------------------ TreeSHAP tables
 
     def base_value(self) -> float:
@@ -233,35 +246,71 @@ def load_model(spark: SparkSession, nodes: DataFrame, model_id: int) -> TreeMode
     return TreeModel(model_id, kind, trees, weights)
 
 
-def shap_long(df: DataFrame, plan: ShapPlan, keys: list[str]) -> DataFrame:
-    """One row per input row and feature: keys, feature, feature_index, value, shap, base_value.
+def shap_table(df: DataFrame, plan: ShapPlan, keys: list[str], fields: str, report) -> DataFrame:
+    """A table made from each row's SHAP values: the keys, then ``fields`` (a schema string).
 
-    Runs per Arrow batch on the executors; no shuffle and nothing collected.
+    ``report`` gets the feature values and the SHAP values of a batch, one line per row, and returns the
+    columns with equally many entries for each row. It all happens within the Arrow batch, so
+    nothing is shuffled or collected.
     """
-    features = plan.features
-    key_fields = [df.schema[k] for k in keys]
-    schema = T.StructType(
-        [T.StructField(f.name, f.dataType) for f in key_fields]
-        + [T.StructField("feature", T.StringType()), T.StructField("feature_index", T.IntegerType()),
-           T.StructField("value", T.DoubleType()), T.StructField("shap", T.DoubleType()),
-           T.StructField("base_value", T.DoubleType())]
-    )
-    renamed = [f"_f{i}" for i in range(len(features))]
-    src = df.select(*keys, *[F.col(c).cast("double").alias(r) for c, r in zip(features, renamed)])
+    added = T.StructType.fromDDL(fields)
+    schema = T.StructType([df.schema[k] for k in keys] + added.fields)
+    renamed = [f"_f{i}" for i in range(len(plan.features))]
+    src = df.select(*keys, *[F.col(c).cast("double").alias(r) for c, r in zip(plan.features, renamed)])
+    names = added.names
 
     def run(batches):
         for pdf in batches:
             if len(pdf) == 0:
                 continue
             x = pdf[renamed].to_numpy(dtype=float, na_value=np.nan)
-            phi = plan.explain(x)
-            n, k = x.shape
-            out = {key: np.repeat(pdf[key].to_numpy(), k) for key in keys}
-            out["feature"] = np.tile(np.array(features, dtype=object), n)
-            out["feature_index"] = np.tile(np.arange(k, dtype=np.int32), n)
-            out["value"] = x.reshape(-1)
-            out["shap"] = phi.reshape(-1)
-            out["base_value"] = np.full(n * k, plan.base)
-            yield pd.DataFrame(out)
+            columns = report(x, plan.explain(x))
+            each = len(columns[0]) // len(pdf)
+            yield pd.DataFrame({key: np.repeat(pdf[key].to_numpy(), each) for key in keys} | dict(zip(names, columns)))
 
     return src.mapInPandas(run, schema)
+
+
+def shap_long(df: DataFrame, plan: ShapPlan, keys: list[str]) -> DataFrame:
+    """One row per input row and feature: keys, feature, feature_index, value, shap, base_value."""
+    features, base = np.array(plan.features, dtype=object), plan.base
+
+    def report(x, phi):
+        n, k = x.shape
+        return np.tile(features, n), np.tile(np.arange(k, dtype=np.int32), n), x.ravel(), phi.ravel(), np.full(n * k, base)
+
+    return shap_table(df, plan, keys, "feature string, feature_index int, value double, shap double, base_value double", report)
+
+
+def shap_steps(df: DataFrame, plan: ShapPlan, keys: list[str], max_display: int = 10) -> DataFrame:
+    """Waterfall steps of each row, from the base value to the output: step, feature, shap, start_value, end_value.
+
+    Features come by descending size of their value, ties by position. With more than ``max_display``
+    of them, the last step sums up the rest as 'other features'.
+    """
+    features, base = np.array(plan.features, dtype=object), plan.base
+
+    def report(x, phi):
+        n, k = phi.shape
+        order = np.argsort(-np.abs(phi), axis=1, kind="stable")
+        names, steps = features[order], np.take_along_axis(phi, order, axis=1)
+        if k > max_display:
+            rest = steps[:, max_display - 1 :].sum(axis=1, keepdims=True)
+            steps = np.hstack([steps[:, : max_display - 1], rest])
+            names = np.hstack([names[:, : max_display - 1], np.full((n, 1), "other features", dtype=object)])
+        levels = np.cumsum(np.hstack([np.full((n, 1), base), steps]), axis=1)
+        number = np.tile(np.arange(1, steps.shape[1] + 1, dtype=np.int32), n)
+        return number, names.ravel(), steps.ravel(), levels[:, :-1].ravel(), levels[:, 1:].ravel()
+
+    return shap_table(df, plan, keys, "step int, feature string, shap double, start_value double, end_value double", report)
+
+
+def shap_leaders(df: DataFrame, plan: ShapPlan, keys: list[str]) -> DataFrame:
+    """The feature with the largest SHAP value by size in each row, and that value; ties go to the earlier feature."""
+    features = np.array(plan.features, dtype=object)
+
+    def report(x, phi):
+        first = np.abs(phi).argmax(axis=1)
+        return features[first], phi[np.arange(len(phi)), first]
+
+    return shap_table(df, plan, keys, "feature string, shap double", report)

@@ -33,15 +33,18 @@ def with_block(df: DataFrame, block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame
     return df.withColumn(BLOCK, block)
 
 
-def current_cycles(raw: DataFrame, block_size: int = DEFAULT_BLOCK_SIZE, keep_block: bool = False) -> DataFrame:
+def current_cycles(raw: DataFrame, block_size: int = DEFAULT_BLOCK_SIZE, keep_block: bool = False,
+                   newest_by: list[str] | None = None) -> DataFrame:
     """One current row per (unit_id, cycle): repeats collapse, corrections replace, late rows merge.
 
+    The row with the greatest ``newest_by`` columns wins; by default the latest landed version does.
+
     One shuffle, hash-partitioned by cycle block, then a window keeps the latest version. The
     result also carries ``_pos``, the row's 1-based position by cycle inside its block, computed in
     the same sorted pass.
     """
     blocked = with_block(raw, block_size).repartition(S.UNIT, BLOCK)
-    w_version = Window.partitionBy(S.UNIT, BLOCK, S.CYCLE).orderBy(*version_order())
+    w_version = Window.partitionBy(S.UNIT, BLOCK, S.CYCLE).orderBy(*([F.desc(c) for c in newest_by] if newest_by else version_order()))
     w_pos = Window.partitionBy(S.UNIT, BLOCK).orderBy(S.CYCLE)
     out = (
         blocked.withColumn("_version", F.row_number().over(w_version))

@@ -17,12 +17,15 @@ from fleetspark.functions import status_text
 from fleetspark.operators.cleaning import BLOCK, DEFAULT_BLOCK_SIZE, current_cycles, kept_sensors, with_block
 
 IDX = "_idx"
+UNIT_ROWS = "_unit_rows"
 
 
 def label_blocks(blocked_clean: DataFrame, landed_keys: DataFrame | None = None,
-                 block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
+                 block_size: int = DEFAULT_BLOCK_SIZE, count_rows: bool = False) -> DataFrame:
     """Adds max_cycle and the 0-based row index within the unit to blocked clean cycles.
 
+    With ``count_rows``, the number of the unit's rows is added too.
+
     Expects the output of ``current_cycles(..., keep_block=True)``. Block statistics come from
     ``landed_keys`` (the landed (unit_id, cycle) pairs; each distinct pair is one clean row) when
     given: a two-column scan with map-side de-duplication instead of a second pass over the
@@ -44,6 +47,7 @@ def label_blocks(blocked_clean: DataFrame, landed_keys: DataFrame | None = None,
         BLOCK,
         F.max("_blk_max").over(w_unit).alias("max_cycle"),
         F.coalesce(F.sum("_rows").over(w_before), F.lit(0)).cast("long").alias("_offset"),
+        *([F.sum("_rows").over(w_unit).alias(UNIT_ROWS)] if count_rows else []),
     )
     return (
         blocked_clean.join(offsets, [S.UNIT, BLOCK])
@@ -107,6 +111,17 @@ def add_rolling(df: DataFrame, sensors: list[str], window: int = S.WINDOW,
     )
 
 
+def latest_features(blocked_clean: DataFrame, sensors: list[str], window: int = S.WINDOW) -> DataFrame:
+    """Each unit's last clean cycle with its rolling features and the number of the unit's cycles.
+
+    Only the rows that reach into the last frame go through the rolling windows, not the whole history.
+    """
+    placed = label_blocks(blocked_clean, count_rows=True)
+    recent = placed.where(F.col(IDX) >= F.col(UNIT_ROWS) - F.lit(window))
+    last = add_rolling(recent, sensors, window=window).where(F.col(IDX) == F.col(UNIT_ROWS) - 1)
+    return last.withColumnRenamed(UNIT_ROWS, "cycles").drop(BLOCK, IDX)
+
+
 def build_feature_table(raw: DataFrame, kept: list[str] | None = None, horizon: int = S.HORIZON,
                         window: int = S.WINDOW, block_size: int = DEFAULT_BLOCK_SIZE) -> tuple[DataFrame, list[str]]:
     """Feature rows: one per clean cycle with labels and rolling features of the kept sensors.

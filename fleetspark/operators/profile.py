@@ -1,8 +1,8 @@
 """Fleet profiling: counts, exact and approximate quantiles, histograms and correlations.
 
-Exact quantiles are computed from a (group, value) -> count table with running counts, so the
-largest in-memory group is the number of *distinct* readings of one sensor and class, never the
-number of rows (unlike ``percentile``, which buffers every value of a group).
+Exact quantiles are computed from a (group, value) -> count table with running counts. The distinct
+values of a group are cut into ordered ranges of about equal size, so no task holds all of them
+(unlike ``percentile``, which buffers every value of a group).
 """
 
 from __future__ import annotations
@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from fleetspark import schema as S
 from fleetspark.functions import safe_corr
 
+RANGES = 64
+
 
 def melt(df: DataFrame, ids: list[str], columns: list[str], name: str = "variable",
          value: str = "value") -> DataFrame:
@@ -30,21 +32,29 @@ def inline_structs(df: DataFrame, head: list, structs: list, fields: dict[str, s
     return df.select(*head, *[F.lit(None).cast(t).alias(n) for n, t in fields.items()]).filter(F.lit(False))
 
 
-def value_counts(long: DataFrame, groups: list[str], value: str = "value") -> DataFrame:
+def value_counts(long: DataFrame, groups: list[str], value: str = "value", ranges: int = RANGES) -> DataFrame:
     """Distinct non-null values per group with their multiplicity and running position.
 
     ``_before`` is the number of values strictly smaller within the group, ``_n`` the group size.
-    The running sum runs per group over distinct values only.
+    Counts run within one range of values and start from the totals of the ranges below it.
     """
     counts = long.filter(F.col(value).isNotNull()).groupBy(*groups, value).agg(F.count(F.lit(1)).alias("_cnt"))
-    w_run = Window.partitionBy(*groups).orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
-    w_all = Window.partitionBy(*groups)
-    return counts.select(
+    # Approximate edges are enough: they only decide how evenly the values are spread.
+    shares = [i / ranges for i in range(1, ranges)]
+    edges = counts.groupBy(*groups).agg(F.percentile_approx(value, shares).alias("_edges"))
+    ranged = counts.join(F.broadcast(edges), groups).withColumn(
+        "_range", F.size(F.filter("_edges", lambda edge: edge < F.col(value)))).drop("_edges")
+    below = Window.partitionBy(*groups).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    totals = ranged.groupBy(*groups, "_range").agg(F.sum("_cnt").alias("_sum")).select(
+        *groups, "_range", F.coalesce(F.sum("_sum").over(below), F.lit(0)).alias("_offset"),
+        F.sum("_sum").over(Window.partitionBy(*groups)).alias("_n"))
+    within = Window.partitionBy(*groups, "_range").orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
+    return ranged.join(F.broadcast(totals), [*groups, "_range"]).select(
         *groups,
         value,
         "_cnt",
-        F.coalesce(F.sum("_cnt").over(w_run), F.lit(0)).alias("_before"),
-        F.sum("_cnt").over(w_all).alias("_n"),
+        (F.col("_offset") + F.coalesce(F.sum("_cnt").over(within), F.lit(0))).alias("_before"),
+        "_n",
     )
 
 

@@ -17,12 +17,9 @@ def warnings_by_unit(raw: DataFrame, model: TreeModel, horizon: int = S.HORIZON,
     A cycle warns when its probability exceeds ``threshold``; the warning is true within ``horizon``
     cycles of the unit's last one. A cycle that lacks a feature of the model has no probability.
     """
-    used = model.features
-    sensors = [s for s in S.SENSORS if S.roll_mean(s) in used or S.roll_std(s) in used]
-    rows = add_rolling(labelled_cycles(raw, horizon=horizon), sensors, min_periods=1)
+    rows = add_rolling(labelled_cycles(raw, horizon=horizon), model.rolled_sensors, min_periods=1)
     model.check_features(rows.columns)
-    complete = F.forall(F.array(F.lit(0.0), *[F.col(name).cast("double") for name in used]), lambda x: x.isNotNull())
-    scored = rows.select(S.UNIT, S.CYCLE, "max_cycle", "rul", F.when(complete, model.lenient().probability()).alias("probability"))
+    scored = rows.select(S.UNIT, S.CYCLE, "max_cycle", "rul", model.known_probability().alias("probability"))
     warns = F.col("probability") > threshold
     true = warns & (F.col("rul") <= horizon)
     return scored.groupBy(S.UNIT).agg(

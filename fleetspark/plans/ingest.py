@@ -5,9 +5,13 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fleetspark import schema as S
+from fleetspark.functions import risk_band
 from fleetspark.models.trees import load_model
+from fleetspark.operators.cleaning import current_cycles
+from fleetspark.operators.features import latest_features
 from fleetspark.session import new_work_dir
 from fleetspark.sources import text_ingest as TI
 from fleetspark.sources.cycle_store import CycleStore
@@ -22,6 +26,24 @@ def ingest_telemetry_text(spark: SparkSession, root: str, out_dir: str | None =
     return spark.read.parquet(good)
 
 
+def score_telemetry_files(spark: SparkSession, root: str, files: str | None = None, model_id: int = 13,
+                          out_dir: str | None = None) -> DataFrame:
+    """Risk of every unit's latest cycle, from raw telemetry lines to a stored model's score in one job.
+
+    Reads the text files under ``files`` if given, else the table of lines. Unreadable lines go to a
+    quarantine table. Of several lines for one cycle, the last one of the last file counts. A unit
+    whose latest cycle lacks a reading that the model needs has no probability.
+    """
+    lines = TI.read_text_lines(spark, files) if files else read_table(spark, root, "telemetry_lines")
+    ids = tuple(name for name in ("line_id",) if name in lines.columns)
+    good, _ = TI.ingest_text(lines, out_dir or new_work_dir(spark, "file-scores"), ids)
+    model = load_model(spark, read_table(spark, root, "tree_nodes"), model_id)
+    newest = ["file_name", "line_no", *ids, *S.MEASUREMENTS]
+    latest = latest_features(current_cycles(spark.read.parquet(good), keep_block=True, newest_by=newest), model.rolled_sensors)
+    return latest.select(S.UNIT, "cycles", F.col(S.CYCLE).alias("last_cycle"), model.known_probability().alias("probability")).select(
+        "*", (F.col("probability") > 0.5).cast("int").alias("predicted"), risk_band("probability").alias("band"))
+
+
 _TOKENS = "regexp_extract_all(regexp_replace(line, '\\r$', ''), '([^ \\t]+)', 1)"
 _NUM = "CASE WHEN regexp_full_match(tok[{i}], '(?i)nan') THEN NULL ELSE CAST(tok[{i}] AS DOUBLE) END"
 INGEST_TELEMETRY_TEXT_SQL = f"""
@@ -63,6 +85,12 @@ def stream_risk_alerts(spark: SparkSession, root: str, model_id: int = 13, work_
     return J.risk_alerts(spark, table_path(root, "engine_cycles"), model, work)
 
 
+def stream_rolling_features(spark: SparkSession, root: str, work_dir: str | None = None) -> DataFrame:
+    """Rolling features of every unit and cycle, kept up to date while telemetry arrives."""
+    work = work_dir or new_work_dir(spark, "stream-features")
+    return J.rolling_features(spark, table_path(root, "engine_cycles"), work)
+
+
 _CURRENT_SQL = """
 SELECT * EXCLUDE (rn) FROM (
   SELECT *, row_number() OVER (PARTITION BY unit_id, cycle

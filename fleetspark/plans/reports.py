@@ -6,6 +6,8 @@ Each job takes a Spark session and the folder holding the tables and returns a D
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from fleetspark.operators import profile as P
 from fleetspark.operators.cleaning import pruning_report
 from fleetspark.plans.fleet import Fleet, fleet
 from fleetspark.plans.fleet_sql import with_fleet
+from fleetspark.session import new_work_dir
 from fleetspark.sources.telemetry import read_table
 
 
@@ -448,6 +451,14 @@ SELECT sensor, corr, abs(corr) AS abs_corr,
 FROM c""")
 
 
-def build_feature_table(spark: SparkSession, root: str) -> DataFrame:
-    """The feature table: every clean cycle with its labels and the rolling features of kept sensors."""
-    return fleet(spark, root).features
+def build_feature_table(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """The written feature table: every clean cycle with its settings, rolling features and labels.
+
+    The features of sensors that cleaning drops are null, so the columns never depend on the data.
+    """
+    f = fleet(spark, root)
+    kept = set(f.feature_names)
+    columns = [F.col(name) if name in kept else F.lit(None).cast("double").alias(name) for name in S.feature_names(S.SENSORS)]
+    path = os.path.join(out_dir or new_work_dir(spark, "feature-table"), "features")
+    f.features.select(S.UNIT, *columns, "rul", "failure").write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetspark import schema as S
@@ -39,9 +39,12 @@ def _reason(tok: Column) -> Column:
     )
 
 
-def parse_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(typed rows, quarantine) from a (file_name, line_no, line) table; blank lines are skipped."""
-    tok = lines.select("file_name", "line_no", _tokens("line").alias("_tok")).filter(F.size("_tok") > 0)
+def parse_lines(lines: DataFrame, keep: tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame]:
+    """(typed rows, quarantine) from a (file_name, line_no, line) table; blank lines are skipped.
+
+    Typed rows also carry the columns named in ``keep``.
+    """
+    tok = lines.select("file_name", "line_no", *keep, _tokens("line").alias("_tok")).filter(F.size("_tok") > 0)
     checked = tok.withColumn("reason", _reason(F.col("_tok")))
     quarantine = checked.filter(F.col("reason").isNotNull()).select("file_name", "line_no", "reason")
 
@@ -52,14 +55,14 @@ def parse_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     good = checked.filter(F.col("reason").isNull()).select(
         "file_name", F.col("line_no").cast("int").alias("line_no"),
         F.get(F.col("_tok"), 0).try_cast("bigint").alias(S.UNIT), F.get(F.col("_tok"), 1).try_cast("int").alias(S.CYCLE),
-        *[number(i + 2).alias(c) for i, c in enumerate(S.MEASUREMENTS)],
+        *[number(i + 2).alias(c) for i, c in enumerate(S.MEASUREMENTS)], *keep,
     )
     return good, quarantine
 
 
-def ingest_text(lines: DataFrame, out_dir: str) -> tuple[str, str]:
+def ingest_text(lines: DataFrame, out_dir: str, keep: tuple[str, ...] = ()) -> tuple[str, str]:
     """Writes the typed table and the quarantine under ``out_dir``; returns both paths."""
-    good, bad = parse_lines(lines)
+    good, bad = parse_lines(lines, keep)
     good_path, bad_path = os.path.join(out_dir, "telemetry"), os.path.join(out_dir, "quarantine")
     good.write.mode("overwrite").parquet(good_path)
     bad.write.mode("overwrite").parquet(bad_path)
@@ -69,13 +72,13 @@ def ingest_text(lines: DataFrame, out_dir: str) -> tuple[str, str]:
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     """Raw text files as (file_name, line_no, line); a missing path is an error.
 
-    Line numbers come from each file's own order, so files are read whole (one task per file).
+    Large files are read in parts. A line's number is its place in its part plus the lines of the parts before.
     """
-    raw = spark.read.option("wholetext", True).text(path).select(
-        F.input_file_name().alias("file_name"), F.split("value", "\n").alias("_pieces"))
-    exploded = raw.select("file_name", F.size("_pieces").alias("_n"),
-                          F.posexplode("_pieces").alias("_pos", "line"))
-    # A final newline leaves one empty trailing piece, which is not a line.
-    trailing = (F.col("_pos") == F.col("_n") - 1) & (F.col("line") == "")
-    return exploded.filter(~trailing).select(
-        "file_name", (F.col("_pos") + 1).cast("int").alias("line_no"), "line")
+    lines = spark.read.option("lineSep", "\n").text(path).select(
+        F.col("_metadata.file_path").alias("file_name"), F.col("_metadata.file_block_start").alias("_part"),
+        F.monotonically_increasing_id().alias("_id"), F.col("value").alias("line"))
+    before = Window.partitionBy("file_name").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = lines.groupBy("file_name", "_part").agg(F.min("_id").alias("_first"), F.count("*").alias("_lines")).select(
+        "file_name", "_part", (F.coalesce(F.sum("_lines").over(before), F.lit(0)) - F.col("_first") + 1).alias("_shift"))
+    return lines.join(parts, ["file_name", "_part"]).select(
+        "file_name", (F.col("_id") + F.col("_shift")).cast("int").alias("line_no"), "line")

@@ -8,16 +8,15 @@ restarted query that replays a batch rewrites the same output instead of adding
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetspark.storage import is_file, names_in
 from fleetspark import schema as S
-from fleetspark.functions import risk_band
 from fleetspark.models.trees import TreeModel
 from fleetspark.operators.features import add_rolling, label_blocks
-from fleetspark.operators.cleaning import current_cycles
 from fleetspark.sources.cycle_store import CycleStore
 
 
@@ -87,40 +86,46 @@ def latest_version(spark: SparkSession, out: str) -> DataFrame:
     return spark.read.parquet(os.path.join(out, f"v={versions[-1]}"))
 
 
-def risk_alerts(spark: SparkSession, source: str, model: TreeModel, work_dir: str, once: bool = True,
-                window: int = S.WINDOW) -> DataFrame:
-    """Keep the set of current cycles scored in the critical band by a stored tree model.
+def kept_by_unit(spark: SparkSession, source: str, work_dir: str, derive: Callable[[DataFrame], DataFrame],
+                 once: bool = True) -> DataFrame:
+    """Keep a table derived from each unit's current cycles up to date while rows arrive.
 
-    Each micro-batch merges its rows into the current-state table, then rescores only the units
-    it touched (late or corrected rows change the rolling features of their neighbours). The
-    alerts of a unit are replaced as a whole by the latest batch that touched it, so withdrawn
-    alerts disappear and replays rewrite the same files.
+    Each micro-batch merges its rows into the current-state table, then derives the rows of just the
+    units it touched (late or corrected rows change the rolling features of their neighbours).
+    The latest batch that touched a unit replaces all rows of that unit, so outdated rows
+    disappear and replays rewrite the same files. ``derive`` gets the current cycles in blocks.
     """
     store = CycleStore(spark, os.path.join(work_dir, "current"))
-    alerts_root = os.path.join(work_dir, "alerts")
-    touched_root = os.path.join(work_dir, "touched")
-    sensors = sorted({f.split("_")[-1] for f in model.features if f.startswith("roll_")}, key=S.sensor_number)
+    derived_root, touched_root = os.path.join(work_dir, "derived"), os.path.join(work_dir, "touched")
 
     def step(batch: DataFrame, batch_id: int) -> None:
         store.merge(batch, batch_id)
-        units = store.touched_units(batch_id)
-        units.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(
-            os.path.join(touched_root, f"b={batch_id}"))
-        current = store.current().join(units, S.UNIT, "left_semi")
-        blocked = current_cycles(current, keep_block=True)
-        feats = add_rolling(label_blocks(blocked), sensors, window=window)
-        scored = feats.withColumn("probability", model.probability())
-        scored.filter(F.col("probability") >= S.BAND_HIGH).select(
-            S.UNIT, S.CYCLE, "probability", F.lit(batch_id).alias("batch_id")).write.mode("overwrite").parquet(
-            os.path.join(alerts_root, f"b={batch_id}"))
+        touched_path = os.path.join(touched_root, f"b={batch_id}")
+        store.touched_units(batch_id).withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(touched_path)
+        units = spark.read.parquet(touched_path).select(S.UNIT)
+        derive(store.current(units, keep_block=True)).withColumn("batch_id", F.lit(batch_id)).write.mode(
+            "overwrite").parquet(os.path.join(derived_root, f"b={batch_id}"))
 
     _run(landed_stream(spark, source).writeStream.foreachBatch(step), os.path.join(work_dir, "_checkpoint"), once)
-    return current_alerts(spark, alerts_root, touched_root)
+    latest = spark.read.parquet(touched_root).groupBy(S.UNIT).agg(F.max("batch_id").alias("batch_id"))
+    return spark.read.parquet(derived_root).join(latest, [S.UNIT, "batch_id"]).drop("b", "batch_id")
 
 
-def current_alerts(spark: SparkSession, alerts_root: str, touched_root: str) -> DataFrame:
-    """Alerts from the latest batch that touched each unit."""
-    latest = spark.read.parquet(touched_root).groupBy(S.UNIT).agg(F.max("batch_id").alias("batch_id"))
-    alerts = spark.read.parquet(alerts_root).drop("b")
-    return alerts.join(latest, [S.UNIT, "batch_id"]).select(S.UNIT, S.CYCLE, "probability")
+def rolling_features(spark: SparkSession, source: str, work_dir: str, once: bool = True, window: int = S.WINDOW) -> DataFrame:
+    """Settings and rolling features of every sensor for each current cycle."""
+
+    def derive(current: DataFrame) -> DataFrame:
+        return add_rolling(label_blocks(current), S.SENSORS, window=window).select(S.UNIT, *S.feature_names(S.SENSORS))
+
+    return kept_by_unit(spark, source, work_dir, derive, once)
+
+
+def risk_alerts(spark: SparkSession, source: str, model: TreeModel, work_dir: str, once: bool = True,
+                window: int = S.WINDOW) -> DataFrame:
+    """The current cycles that a stored tree model scores in the critical band."""
+
+    def derive(current: DataFrame) -> DataFrame:
+        feats = add_rolling(label_blocks(current), model.rolled_sensors, window=window)
+        return feats.select(S.UNIT, S.CYCLE, model.probability().alias("probability")).filter(F.col("probability") >= S.BAND_HIGH)
 
+    return kept_by_unit(spark, source, work_dir, derive, once)

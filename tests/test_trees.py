@@ -5,7 +5,7 @@ import math
 
 import numpy as np
 
-from fleetspark.models.trees import Node, ShapPlan, TreeModel
+from fleetspark.models.trees import Node, ShapPlan, TreeModel, shap_leaders, shap_long, shap_steps
 
 
 def random_tree(rng, depth, features):
@@ -64,3 +64,25 @@ def test_matches_brute_force_shapley():
         np.testing.assert_allclose(phi[r], ref, atol=1e-12)
         assert abs(plan.base + phi[r].sum() - f(x[r], set(range(m)))) < 1e-12
         assert phi[r][4] == 0.0
+
+
+def test_reports_of_each_row_follow_from_its_shapley_values(spark):
+    rng = np.random.default_rng(5)
+    names = [f"f{i}" for i in range(12)]
+    plan = ShapPlan.build(TreeModel(1, "boosted_trees", {k: random_tree(rng, 5, names) for k in range(4)}, dict.fromkeys(range(4), 0.5)), names)
+    rows = [(i, *map(float, rng.random(12))) for i in range(9)]
+    table = spark.createDataFrame(rows, "id int, " + ", ".join(f"{name} double" for name in names))
+    values = {}
+    for row in shap_long(table, plan, ["id"]).collect():
+        values.setdefault(row.id, []).append((-abs(row.shap), row.feature_index, row.feature, row.shap))
+    leaders = {row.id: (row.feature, row.shap) for row in shap_leaders(table, plan, ["id"]).collect()}
+    steps = shap_steps(table, plan, ["id"], max_display=5).collect()
+    assert len(steps) == 9 * 5 and len(shap_steps(table, plan, ["id"], max_display=12).collect()) == 9 * 12
+    for i, found in values.items():
+        found.sort()
+        assert leaders[i] == found[0][2:]
+        mine = sorted((row for row in steps if row.id == i), key=lambda row: row.step)
+        assert [(row.feature, row.shap) for row in mine[:4]] == [x[2:] for x in found[:4]]
+        assert mine[4].feature == "other features" and math.isclose(mine[4].shap, sum(x[3] for x in found[4:]), abs_tol=1e-12)
+        assert mine[0].start_value == plan.base and all(a.end_value == b.start_value for a, b in zip(mine, mine[1:]))
+        assert math.isclose(mine[4].end_value, plan.base + sum(x[3] for x in found), abs_tol=1e-12)
