@@ -21,7 +21,7 @@ from fleetspark.session import new_work_dir
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Leave out documents that the toxicity model rejects; it learns from the labelled ones."""
     labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", "toxic").where(~held_out(F.col("doc_id")))
-    model = fit_toxicity(docs.select("doc_id", "text").join(labels, "doc_id"))
+    model = fit_toxicity(docs, labels)
     return without_toxic(docs, model)
 
 

@@ -48,7 +48,7 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity score of every document, by a model that never saw the held-out fifth."""
     docs = _table(spark, folder, "documents").select("doc_id", "text")
     labels = _table(spark, folder, "labels").select("doc_id", "toxic").where(~held_out(F.col("doc_id")))
-    model = fit_toxicity(docs.join(labels, "doc_id"))
+    model = fit_toxicity(docs, labels)
     scored = model.score(docs.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "text"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 

@@ -179,19 +179,27 @@ def _raw_scores(trees: GBTClassificationModel, features: DataFrame) -> DataFrame
     return trees.transform(features).withColumn("raw", vector_to_array("probability_")[1])
 
 
-def fit_toxicity(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic", labelled_texts: int = LABELLED_TEXTS) -> ToxicityModel:
+def fit_toxicity(
+    docs: DataFrame,
+    labels: DataFrame,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    label_col: str = "toxic",
+    labelled_texts: int = LABELLED_TEXTS,
+) -> ToxicityModel:
     """Fit lexicon, trees and calibration on at most ``labelled_texts`` labelled texts, chosen by hash.
 
-    Rows without a text or a label of 0 or 1 are left out. Every fifth text is kept from the trees and
+    ``labels`` gives the label by id. Rows without a text or a label of 0 or 1 are left out. Every fifth text is kept from the trees and
     calibrates their probability.
     """
-    known = labelled.where(F.col(text_col).isNotNull() & F.col(label_col).isin(0, 1))
-    draw = F.xxhash64(text_col)
+    texts = docs.where(F.col(text_col).isNotNull()).select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("draw"), F.col(text_col).alias("text"))
+    known = labels.where(F.col(label_col).isin(0, 1)).select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label"))
     # Equal texts count once, so that a group of copies cannot make its own words look toxic.
-    drawn = known.select(draw.alias("draw"), F.col(label_col).cast("int").alias("label")).groupBy("draw").agg(F.max("label").alias("label"))
+    # Only ids and hashes are shuffled; the chosen few then fetch their texts.
+    drawn = texts.select("id", "draw").join(known, "id").groupBy("draw").agg(F.max("label").alias("label"), F.min("id").alias("id"))
     chosen = written(drawn.orderBy("draw").limit(labelled_texts), "labelled-draw")
-    texts = known.select(draw.alias("draw"), F.col(text_col).alias("text")).join(chosen, "draw").dropDuplicates(["draw"])
-    sample = written(texts.select("draw", "label", "text"), "labelled-texts")
+    sample = texts.join(F.broadcast(chosen), ["id", "draw"]).dropDuplicates(["draw"])
+    sample = written(sample.select("draw", "label", "text"), "labelled-texts")
     lexicon = learn_lexicon(sample)
     share = (lexicon.toxic + 1) / (lexicon.toxic + lexicon.other + 2)
     features = written(with_features(sample, lexicon, "text", "label"), "labelled-features")

@@ -164,9 +164,9 @@ def test_toxicity_ranks_held_out_texts(spark):
     # Mild insults stand in for toxic text here.
     texts = [f"{'you idiot clown ' if i % 4 == 0 else 'a kind note '}number {i} {PROSE[i : i + 200]}" for i in range(400)]
     docs = table(spark, texts).withColumn("toxic", (F.col("doc_id") % 4 == 0).cast("int"))
-    model = fit_toxicity(docs.where("doc_id % 5 > 0"))
+    model = fit_toxicity(docs, docs.where("doc_id % 5 > 0"))
     scored = model.score(docs.where("doc_id % 5 = 0").select("doc_id", "text", "toxic")).collect()
     assert all((row.score >= 0.5) == (row.toxic == 1) for row in scored)
     kept = without_toxic(docs, model)
     assert kept.columns == docs.columns and kept.where("toxic = 0").count() == 300
-    assert fit_toxicity(docs.where("toxic = 0")).score(table(spark, ODD).select("doc_id", "text")).count() == len(ODD)
+    assert fit_toxicity(docs, docs.where("toxic = 0")).score(table(spark, ODD).select("doc_id", "text")).count() == len(ODD)
