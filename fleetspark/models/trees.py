@@ -1,13 +1,11 @@
-"""Stored tree models (node tables): JVM-side scoring and exact path-dependent TreeSHAP.
+"""Stored tree models (node tables): scoring and exact path-dependent TreeSHAP.
 
 A model is a set of binary trees given as node rows (tree_id, node_id, feature, threshold,
 children, cover, leaf value, tree weight). A row goes left when its feature value is <= the
 threshold (a null value goes right). The output is the weighted sum of the reached leaves; boosted
 models pass it through the logistic function.
 
-Scoring compiles each tree into nested ``CASE WHEN`` expressions, so it runs inside whole-stage
-code generation with no Python. SHAP values need per-row arithmetic over every root-to-leaf path
-and run in Arrow batches (``mapInPandas``) with small precomputed per-leaf tables.
+Scoring walks node arrays and SHAP values use small tables made for each leaf; both run in Arrow batches.
 """
 
 from __future__ import annotations
