@@ -3,7 +3,8 @@
 A page is read as a row of words and tags. Words score above zero and tags below, and the contiguous run
 with the largest sum is the content region: an article is long stretches of words, while menus and link
 lists are cut up by tags. How much each kind counts is learned from pages that mark their article
-themselves. Text in elements that never belong to the article is left out of the region.
+themselves; on the page whose text is wanted, such marks count for nothing. Text in elements that do not
+belong to the article is left out of the region.
 """
 
 from __future__ import annotations
@@ -100,10 +101,15 @@ def _size(kind: str, text: str) -> int:
 
 
 def label_counts(html: str) -> Counter:
-    """How many tokens of each kind a page has inside and outside the article that it marks."""
+    """How many tokens of each kind a page has inside and outside the article that it marks.
+
+    Nothing is counted on a page whose marks hold the lesser part of its words: they mark teasers there.
+    """
     counts: Counter = Counter()
     for kind, text, inside in page_tokens(html):
         counts[kind, inside] += _size(kind, text)
+    if counts["word", True] <= counts["word", False]:
+        return Counter()
     return counts
 
 
@@ -117,21 +123,18 @@ def token_weights(counts: Counter) -> dict[str, float]:
 def main_text(html: str | None, weights: dict[str, float]) -> str:
     """The blocks of the best-scoring region, parted by empty lines; white space becomes one space."""
     tokens = page_tokens(html or "")
-    marked = any(inside for kind, _, inside in tokens if kind.endswith("word"))
     best, total, start, region = 0.0, 0.0, 0, (0, 0)
-    for i, (kind, text, inside) in enumerate(tokens):
-        # On a page that marks its article, words elsewhere speak against a region like tags do.
-        score = weights[kind] * _size(kind, text)
-        total += -abs(score) if marked and not inside else score
+    for i, (kind, text, _) in enumerate(tokens):
+        total += weights[kind] * _size(kind, text)
         if total <= 0:
             total, start = 0.0, i + 1
         elif total > best:
             best, region = total, (start, i + 1)
     first, last = region
     # A region begins and ends with whole blocks.
-    while first < last and first > 0 and tokens[first - 1][1] != "block" and tokens[first - 1][2] == tokens[first][2]:
+    while first < last and first > 0 and tokens[first - 1][1] != "block":
         first -= 1
-    while first < last < len(tokens) and tokens[last][1] != "block" and tokens[last][2] == tokens[last - 1][2]:
+    while first < last < len(tokens) and tokens[last][1] != "block":
         last += 1
     blocks, parts = [], []
     for kind, text, _ in [*tokens[first:last], ("tag", "block", False)]:

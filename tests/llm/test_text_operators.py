@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetspark.llm.components import connected_components
-from fleetspark.llm.html_text import extract_main_text
+from fleetspark.llm.html_text import extract_main_text, label_counts, main_text, token_weights
 from fleetspark.llm.licenses import detect_licenses
 from fleetspark.llm.mixing import capped_shares, cheapest_flow, mix_sources, mixed_documents, word_count
 from fleetspark.llm.packing import pack_documents, plan_sequences
@@ -160,6 +160,28 @@ def test_main_text_leaves_out_what_surrounds_the_article(spark):
     assert rows[2] == rows[3] == ""
 
 
+# Pages made up for these tests.
+NAV, STORY = "<nav><a href='/'>Home</a></nav>", "<h1>A title</h1>" + "<p>Plain words that tell the story one after another.</p>" * 9
+STORY_TEXT = "\n\n".join(["A title", *["Plain words that tell the story one after another."] * 9])
+
+
+@pytest.fixture(scope="module")
+def weights():
+    return token_weights(label_counts(f"<html><body>{NAV}<article>{STORY}</article></body></html>"))
+
+
+def test_main_text_does_not_depend_on_article_marks(spark, data_dir, weights):
+    cards = "<article><a href='/b'>Another story</a></article>" * 3
+    assert main_text(f"{NAV}<div>{STORY}</div><ul><li>{cards}</li></ul>", weights).startswith(STORY_TEXT)
+    assert main_text(f"{NAV}<article> </article><div>{STORY}</div>", weights) == STORY_TEXT
+    pages = [row.html for row in spark.read.parquet(f"{data_dir}/sf0.01/pages.parquet").orderBy("page_id").collect()]
+    learned = token_weights(sum((label_counts(html) for html in pages[::2]), Counter()))
+    for html in pages[1::2]:
+        inside = html[html.index("<article>") : html.index("</article>")]
+        bare = html.replace("<article>", "<div>").replace("</article>", "</div>")
+        assert main_text(bare, learned) == main_text(inside, learned) != ""
+
+
 def test_toxicity_ranks_held_out_texts(spark):
     # Mild insults stand in for toxic text here.
     texts = [f"{'you idiot clown ' if i % 4 == 0 else 'a kind note '}number {i} {PROSE[i : i + 200]}" for i in range(400)]
