@@ -11,9 +11,12 @@ from __future__ import annotations
 
 import math
 import re
-from collections import Counter
-from collections.abc import Iterator
+from collections import Counter, defaultdict
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
+from functools import cache
 from html import unescape
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -30,44 +33,128 @@ MARKUP = re.compile(
 # Elements whose content is not text.
 RAW = {"script", "style", "noscript", "template", "textarea", "title", "iframe", "svg", "math", "object", "canvas"}
 # Elements beside the article.
-ASIDE = {"nav", "footer", "aside", "form", "button", "select", "dialog", "menu", "head"}
+ASIDE = {"nav", "footer", "aside", "button", "select", "dialog", "menu", "head"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 BLOCKS = {
     *("address article blockquote body caption center dd details div dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6".split()),
     *("header hr li main ol p pre section summary table tbody td th tfoot thead tr ul".split()),
 }
+# End tags that may be left out: which open elements a start tag ends, and within which element it looks for them.
+ENDS = {
+    "li": (("li",), ("ul", "ol", "menu")),
+    **dict.fromkeys(("dt", "dd"), (("dt", "dd"), ("dl",))),
+    **dict.fromkeys(("td", "th"), (("td", "th"), ("tr", "table"))),
+    "tr": (("tr",), ("table",)),
+    **dict.fromkeys(("tbody", "thead", "tfoot"), (("tbody", "thead", "tfoot"), ("table",))),
+    "option": (("option",), ("select",)),
+}
+# Elements that an end tag of an element within a line does not end.
+BOUNDS = BLOCKS | ASIDE | {"form"}
 # Words in class, id or role that mark menus, adverts, notices and reader comments.
 ASIDE_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|header|masthead|menu|nav|navbar|navigation|"
+    r"(?:^|(?<=[\s_-]))(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|header|masthead|menu|nav|navbar|navigation|"
     r"newsletter|notice|pagination|popup|promo\w*|recommend\w*|related|replies|respond|share|sharing|sidebar|signup|social|sponsor\w*|"
-    r"subscribe|toolbar|widget)(?:$|[\s_-])",
+    r"subscribe|toolbar|widget)(?=$|[\s_-])",
     re.I,
 )
 NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
+# Names are believed as long as this share of the best region is left without the elements that bear them; names
+# that cover fewer words than a wrapper of an article would, as long as anything is left.
+LEAST_LEFT = 0.25
+WRAPPED_WORDS = 50
+# The page's title belongs to a region that begins at most so many words after it.
+TITLE_WITHIN = 30
 # The kinds of token that have a weight each.
 KINDS = ("word", "linked word", "tag", "list or link tag")
 
 
-def _is_aside(tag: str, attributes: str, in_article: bool) -> bool:
-    if tag in ASIDE or (tag == "header" and not in_article):
-        return True
-    if tag in ("html", "body", "main", "article"):
-        return False
-    return any(ASIDE_NAMES.search(a or b or c) for a, b, c in NAMES.findall(attributes))
+@dataclass(eq=False)
+class Mark:
+    """An element that its tag or its names place beside the article; ``names`` is empty if the tag alone does."""
 
+    names: frozenset[str]
+    titled: bool = False
 
-def page_tokens(html: str) -> list[tuple[str, str, bool]]:
-    """(kind, text, in_article) of each tag and stretch of text, without what lies beside the article.
 
-    The text of a tag is "block" if it parts blocks, " " if it only parts words, and else empty.
-    """
-    tokens, at = [], 0
-    hidden, depth, linked, article = "", 0, 0, 0
+class Token(NamedTuple):
+    """A tag or a stretch of text. The text of a tag is "block" if it parts blocks, " " if it only parts words, and else empty; its size is 1."""
+
+    kind: str
+    text: str
+    size: int
+    in_article: bool
+    in_title: bool
+    marks: tuple[Mark, ...]
+
+
+def _mark(tag: str, attributes: str, in_article: bool) -> Mark | None:
+    if tag in ASIDE:
+        return Mark(frozenset())
+    if tag in ("html", "body", "main", "article"):
+        return None
+    names = {name.lower() for a, b, c in NAMES.findall(attributes) for name in ASIDE_NAMES.findall(a or b or c)}
+    if tag == "form" or (tag == "header" and not in_article):
+        names.add(tag)
+    return Mark(frozenset(names)) if names else None
+
+
+class OpenElements:
+    """The elements open at a place of a page, also where end tags are left out."""
+
+    def __init__(self) -> None:
+        self.stack: list[tuple[str, tuple[Mark, ...]]] = []
+        self.places: dict[str, list[int]] = defaultdict(list)
+        self.bounds: list[int] = []
+
+    def marks(self) -> tuple[Mark, ...]:
+        return self.stack[-1][1] if self.stack else ()
+
+    def last(self, tags: Iterable[str]) -> int:
+        return max((self.places[tag][-1] for tag in tags if self.places[tag]), default=-1)
+
+    def cut(self, place: int) -> None:
+        """End the element at ``place`` and all within it."""
+        while len(self.stack) > place:
+            tag, _ = self.stack.pop()
+            self.places[tag].pop()
+            if tag in BOUNDS:
+                self.bounds.pop()
+
+    def start(self, tag: str, mark: Mark | None) -> None:
+        self.places[tag].append(len(self.stack))
+        if tag in BOUNDS:
+            self.bounds.append(len(self.stack))
+        self.stack.append((tag, (*self.marks(), mark) if mark else self.marks()))
+
+    def before(self, tag: str) -> None:
+        """End what the start of ``tag`` ends without an end tag."""
+        ended, within = ENDS.get(tag, ((), ()))
+        if tag in BOUNDS:
+            ended = (*ended, "p")
+        for other in (*ended, "head"):
+            place = self.last((other,))
+            if place > (self.last(within) if other in ENDS else -1):
+                self.cut(place)
+
+    def end(self, tag: str) -> None:
+        place = self.last((tag,))
+        if place >= 0 and (tag in BOUNDS or not self.bounds or self.bounds[-1] < place):
+            self.cut(place)
+
+
+def page_tokens(html: str) -> list[Token]:
+    """Every tag and stretch of text of a page, with the elements around it that seem to lie beside the article."""
+    tokens, at, elements = [], 0, OpenElements()
     lowered = None
 
+    def add(kind: str, text: str) -> None:
+        size = len(text.split()) if kind.endswith("word") else 1
+        in_article, in_title = bool(elements.places["article"] or elements.places["main"]), bool(elements.places["h1"])
+        tokens.append(Token(kind, text, size, in_article, in_title, elements.marks()))
+
     def text(part: str) -> None:
-        if part and not hidden:
-            tokens.append(("linked word" if linked else "word", part, article > 0))
+        if part:
+            add("linked word" if elements.places["a"] else "word", part)
 
     found = MARKUP.search(html)
     while found:
@@ -78,36 +165,42 @@ def page_tokens(html: str) -> list[tuple[str, str, bool]]:
             lowered = lowered or html.lower()
             end = lowered.find("</" + tag, at)
             at = len(html) if end < 0 else end
-        elif hidden:
-            if tag == hidden:
-                depth += -1 if closing else 1
-                hidden = hidden if depth else ""
-        elif tag:
-            if not closing and tag not in VOID and _is_aside(tag, attributes, article > 0):
-                hidden, depth = tag, 1
-            if tag in ("article", "main"):
-                article = max(0, article + (-1 if closing else 1))
-            if tag == "a":
-                linked = 0 if closing else 1
+        elif tag and tag not in RAW:
+            if closing:
+                elements.end(tag)
+            elif tag not in VOID:
+                elements.before(tag)
+                elements.start(tag, _mark(tag, attributes, bool(elements.places["article"])))
+                if tag in ("h1", "h2", "h3"):
+                    for mark in elements.marks():
+                        # Any heading makes a header part of the text; of other elements only the page's title does.
+                        mark.titled |= tag == "h1" or mark.names <= {"header"}
             kind = "list or link tag" if tag in ("a", "li", "ul", "ol", "td", "option") else "tag"
-            tokens.append((kind, "block" if tag in BLOCKS else " " if tag == "br" else "", article > 0))
+            add(kind, "block" if tag in BLOCKS else " " if tag == "br" else "")
         found = MARKUP.search(html, at)
     text(html[at:])
     return tokens
 
 
-def _size(kind: str, text: str) -> int:
-    return len(text.split()) if kind.endswith("word") else 1
+def _visible(tokens: list[Token], believed: frozenset[str]) -> list[Token]:
+    """The tokens outside elements that lie beside the article by their tag or by a ``believed`` name."""
+
+    @cache
+    def hidden(marks: tuple[Mark, ...]) -> bool:
+        return any(not mark.names or (not mark.titled and not believed.isdisjoint(mark.names)) for mark in marks)
+
+    return [token for token in tokens if not hidden(token.marks)]
 
 
 def label_counts(html: str) -> Counter:
     """How many tokens of each kind a page has inside and outside the article that it marks.
 
-    Nothing is counted on a page whose marks hold the lesser part of its words: they mark teasers there.
+    Nothing is counted on a page whose marks hold the lesser part of its visible words: they mark teasers there.
     """
     counts: Counter = Counter()
-    for kind, text, inside in page_tokens(html):
-        counts[kind, inside] += _size(kind, text)
+    tokens = page_tokens(html)
+    for token in _visible(tokens, frozenset(name for token in tokens for mark in token.marks for name in mark.names)):
+        counts[token.kind, token.in_article] += token.size
     if counts["word", True] <= counts["word", False]:
         return Counter()
     return counts
@@ -120,24 +213,51 @@ def token_weights(counts: Counter) -> dict[str, float]:
     return {kind: max(0.1, value) if kind.endswith("word") else min(-0.05, value) for kind, value in weights.items()}
 
 
-def main_text(html: str | None, weights: dict[str, float]) -> str:
-    """The blocks of the best-scoring region, parted by empty lines; white space becomes one space."""
-    tokens = page_tokens(html or "")
-    best, total, start, region = 0.0, 0.0, 0, (0, 0)
-    for i, (kind, text, _) in enumerate(tokens):
-        total += weights[kind] * _size(kind, text)
+def _best_region(tokens: list[Token], weights: dict[str, float]) -> tuple[float, int, int]:
+    """Score, start and stop of the contiguous run of tokens with the largest sum of weights."""
+    total, start, best = 0.0, 0, (0.0, 0, 0)
+    for i, token in enumerate(tokens):
+        total += weights[token.kind] * token.size
         if total <= 0:
             total, start = 0.0, i + 1
-        elif total > best:
-            best, region = total, (start, i + 1)
-    first, last = region
+        elif total > best[0]:
+            best = (total, start, i + 1)
+    return best
+
+
+def main_text(html: str | None, weights: dict[str, float]) -> str:
+    """The blocks of the best-scoring region, parted by empty lines; white space becomes one space.
+
+    Elements named like menus or comments are left out, unless hardly anything would remain: then the name that
+    covers most words stands on a wrapper of the text, and is not believed on this page.
+    """
+    page = page_tokens(html or "")
+    covered: Counter = Counter()
+    for token in page:
+        if token.marks and token.kind.endswith("word"):
+            covered.update(dict.fromkeys({name for mark in token.marks if not mark.titled for name in mark.names}, token.size))
+    names = [name for name, _ in sorted(covered.items(), key=lambda item: (-item[1], item[0]))]
+    wraps = bool(names) and covered[names[0]] >= WRAPPED_WORDS
+    least = LEAST_LEFT * _best_region(_visible(page, frozenset()), weights)[0] if wraps else 0.0
+    for believed in range(len(names) + 1):
+        tokens = _visible(page, frozenset(names[believed:]))
+        score, first, last = _best_region(tokens, weights)
+        if score > 0 and score >= least:
+            break
+    place, between = first, 0
+    while last > first and place > 0 and between <= TITLE_WITHIN:
+        place -= 1
+        if tokens[place].kind.endswith("word"):
+            if tokens[place].in_title:
+                first = place
+            between += tokens[place].size
     # A region begins and ends with whole blocks.
-    while first < last and first > 0 and tokens[first - 1][1] != "block":
+    while first < last and first > 0 and tokens[first - 1].text != "block":
         first -= 1
-    while first < last < len(tokens) and tokens[last][1] != "block":
+    while first < last < len(tokens) and tokens[last].text != "block":
         last += 1
     blocks, parts = [], []
-    for kind, text, _ in [*tokens[first:last], ("tag", "block", False)]:
+    for kind, text, *_ in [*tokens[first:last], Token("tag", "block", 1, False, False, ())]:
         if kind.endswith("word"):
             parts.append(text)
         elif text == " ":

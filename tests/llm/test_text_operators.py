@@ -182,6 +182,22 @@ def test_main_text_does_not_depend_on_article_marks(spark, data_dir, weights):
         assert main_text(bare, learned) == main_text(inside, learned) != ""
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        f"{NAV}<div class='content with-sidebar'>{STORY}</div>",
+        f"<form action='/'>{NAV}{STORY}</form>",
+        f"{NAV}{STORY.replace('<p>', '<div class=page-widget><p>').replace('</p>', '</p></div>')}",
+        f"{NAV}<div class='with-sidebar'>{STORY}<div class='comments'><p>Well said!</p></div></div>",
+        f"{NAV}<div class='entry-header'>{STORY.replace('</h1>', '</h1></div><div>')}</div>",
+        f"{NAV}<p class='notice'>Closed today.{STORY}",
+        f"{NAV}<ul><li class='share'>Share this<li class='menu'>More</ul>{STORY}",
+    ],
+)
+def test_names_of_wrappers_do_not_hide_the_text(page, weights):
+    assert main_text(page, weights) == STORY_TEXT
+
+
 def test_toxicity_ranks_held_out_texts(spark):
     # Mild insults stand in for toxic text here.
     texts = [f"{'you idiot clown ' if i % 4 == 0 else 'a kind note '}number {i} {PROSE[i : i + 200]}" for i in range(400)]
