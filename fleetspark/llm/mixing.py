@@ -12,6 +12,8 @@ from __future__ import annotations
 from collections import defaultdict, deque
 from collections.abc import Hashable, Iterable
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,6 +22,8 @@ from fleetspark.llm.common import written
 WEIGHTS = (5.0, 2.0, 1.0)
 MOST_REPEATS = 3
 BUCKETS = 4096
+# Documents tried one by one where the rest of a pattern runs out.
+TRIED = 2000
 WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -88,6 +92,51 @@ def cheapest_flow(
     return {edge: amount for edge, amount in flow.items() if amount}
 
 
+def _take_fitting(rows: pa.Table) -> pa.Table:
+    """Mark as taken, in drawing order, every row that fits what the rows before it left ``open``."""
+    rows = rows.sort_by([("draw", "ascending"), ("row", "ascending")])
+    left, extra = rows["open"][0].as_py(), []
+    for size in rows["size"].to_pylist():
+        extra.append(int(size <= left))
+        left -= size * extra[-1]
+    return rows.set_column(rows.schema.get_field_index("extra"), "extra", pc.cast(pa.array(extra), pa.int64())).drop_columns(["open"])
+
+
+def draw_rest(rows: DataFrame, rest: dict[str, int]) -> DataFrame:
+    """``rows`` with ``extra`` 1 for documents, in drawing order, that fill the ``rest`` of their key until no other fits.
+
+    Whole buckets are taken first; only where the rest runs out are documents tried one by one. Documents larger than what
+    is still open are passed over, so a long one does not end the draw.
+    """
+    spark, names = rows.sparkSession, rows.columns
+    fits = (F.col("extra") == 0) & (F.col("size") > 0) & (F.col("size") <= F.col("gap"))
+    along, whole_key = Window.partitionBy("key").orderBy("bucket"), Window.partitionBy("key")
+    gaps = {key: amount for key, amount in rest.items() if amount > 0}
+    while gaps:
+        gap_table = F.broadcast(spark.createDataFrame(list(gaps.items()), "key string, gap bigint"))
+        buckets = rows.join(gap_table, "key").where(fits).groupBy("key", "gap", "bucket").agg(F.sum("size").alias("size"), F.count("*").alias("n"))
+        running = buckets.select("key", "gap", "bucket", F.sum("size").over(along).alias("sum"), F.sum("n").over(along).alias("seen"))
+        whole = F.col("sum") <= F.col("gap")
+        tried = F.col("seen") - F.coalesce(F.max(F.when(whole, F.col("seen"))).over(whole_key), F.lit(0))
+        # One row per combination of sources.
+        cuts = running.withColumn("tried", tried).groupBy("key", "gap").agg(
+            F.coalesce(F.min(F.when(~whole, F.col("bucket"))), F.lit(BUCKETS)).alias("cut"),
+            F.coalesce(F.min(F.when(~whole & (F.col("tried") >= TRIED), F.col("bucket"))), F.lit(BUCKETS)).alias("until"),
+            (F.col("gap") - F.coalesce(F.max(F.when(whole, F.col("sum"))), F.lit(0))).alias("open"),
+        )
+        limits = cuts.collect()
+        if not limits:
+            break
+        placed = rows.join(F.broadcast(spark.createDataFrame(limits, cuts.schema)), "key", "left")
+        one_by_one = F.coalesce(fits & F.col("bucket").between(F.col("cut"), F.col("until")), F.lit(False))
+        tries = placed.where(one_by_one).select(*names, "open").groupBy("key").applyInArrow(_take_fitting, rows.schema)
+        taken = F.when(fits & (F.col("bucket") < F.col("cut")), F.lit(1)).otherwise(F.col("extra")).cast("long")
+        rows = written(placed.where(~one_by_one).withColumn("extra", taken).select(*names).unionByName(tries), "mix-drawn")
+        used = {row.key: row.used for row in rows.where("extra = 1").groupBy("key").agg(F.sum("size").alias("used")).collect()}
+        gaps = {row.key: rest[row.key] - used.get(row.key, 0) for row in limits if rest[row.key] > used.get(row.key, 0)}
+    return rows
+
+
 def mix_sources(
     docs: DataFrame,
     sources: Column,
@@ -111,12 +160,15 @@ def mix_sources(
         docs.select(F.col(id_col).alias("id"), F.array_sort(F.array_distinct(sources)).alias("pattern"), size.alias("size"))
         .withColumn("draw", order)
         .withColumn("row", F.monotonically_increasing_id())
-        .withColumn("bucket", F.shiftrightunsigned("draw", 64 - BUCKETS.bit_length() + 1)),
+        .withColumn("bucket", F.shiftrightunsigned("draw", 64 - BUCKETS.bit_length() + 1).cast("int"))
+        .withColumn("key", F.to_json("pattern"))
+        .withColumn("extra", F.lit(0).cast("long")),
         "mix-rows",
     )
-    buckets = written(rows.groupBy("pattern", "bucket").agg(F.sum("size").alias("size")), "mix-buckets")
     # One row per combination of sources, not per document.
-    supply = {tuple(row.pattern): row.size for row in buckets.groupBy("pattern").agg(F.sum("size").alias("size")).collect()}
+    patterns = rows.groupBy("key").agg(F.first("pattern").alias("pattern"), F.sum("size").alias("size")).collect()
+    supply = {tuple(row.pattern): row.size for row in patterns}
+    keys = {tuple(row.pattern): row.key for row in patterns}
     sizes: dict[str | None, int] = defaultdict(int)
     for pattern, amount in supply.items():
         for source in pattern:
@@ -128,46 +180,22 @@ def mix_sources(
     taken: dict[tuple, int] = defaultdict(int)
     for (pattern, _), amount in flow.items():
         taken[pattern] += amount
+    rest = {keys[pattern]: taken[pattern] % amount if amount else 0 for pattern, amount in supply.items()}
     plan = spark.createDataFrame(
         [
             (
-                list(pattern),
+                keys[pattern],
                 sum(sizes[s] for s in pattern),
                 float(sum(targets[s] for s in pattern)),
                 taken[pattern] // amount if amount else 0,
-                taken[pattern] % amount if amount else 0,
+                rest[keys[pattern]],
             )
             for pattern, amount in supply.items()
         ],
-        "pattern array<string>, source_size bigint, target double, repeats bigint, rest bigint",
-    )
-    # What is left after whole repetitions comes from documents in drawing order. Whole buckets are
-    # taken first; only the bucket in which the rest runs out is drawn document by document.
-    key = F.to_json("pattern")
-    earlier = F.coalesce(F.sum("size").over(Window.partitionBy("pattern").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    cuts = written(
-        buckets.withColumn("earlier", earlier)
-        .join(plan.withColumn("key", key).drop("pattern"), key == F.col("key"))
-        .select(
-            "key",
-            F.col("bucket").alias("cut"),
-            "source_size",
-            "target",
-            "repeats",
-            "rest",
-            (F.col("rest") - F.col("earlier")).alias("open"),
-            (F.col("earlier") + F.col("size") <= F.col("rest")).alias("whole"),
-        ),
-        "mix-cuts",
-    )
-    placed = rows.withColumn("key", key).join(cuts.withColumnRenamed("cut", "bucket"), ["key", "bucket"])
-    at_cut = (~F.col("whole")) & (F.col("open") > 0)
-    drawn = Window.partitionBy("key", "bucket").orderBy("draw", "row")
-    fits = F.sum("size").over(drawn.rowsBetween(Window.unboundedPreceding, Window.currentRow)) <= F.col("open")
-    chosen = placed.where(at_cut).withColumn("extra", fits.cast("long")).unionByName(
-        placed.where(~at_cut).withColumn("extra", F.col("whole").cast("long"))
+        "key string, source_size bigint, target double, repeats bigint, rest bigint",
     )
-    chosen = written(chosen, "mix-chosen")
+    # What is left after whole repetitions comes from documents in drawing order.
+    chosen = draw_rest(rows, rest).join(F.broadcast(plan), "key")
     # One more document closes the gap that is left: the one whose size comes nearest to it.
     gaps = chosen.groupBy("key").agg((F.first("rest") - F.sum(F.col("extra") * F.col("size"))).alias("gap")).where("gap > 0")
     off = F.abs(F.col("size") - F.col("gap"))

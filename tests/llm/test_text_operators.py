@@ -143,6 +143,13 @@ def test_mix_meets_targets_without_overuse(spark):
     assert mixed_documents(docs, F.array("source"), word_count(F.col("text"))).columns == docs.columns
 
 
+def test_long_documents_do_not_end_the_draw(spark):
+    docs = table(spark, ["w " * (3000 if i % 10 == 0 else 7 + i % 5) for i in range(400)], "a").unionByName(table(spark, ["w " * 9] * 9000, "b"))
+    for seed in (1, 2, 3):
+        rows = mix_sources(docs, F.array("source"), word_count(F.col("text")), weights=(1.0, 3.0), seed=seed).where("source_size > 100000").collect()
+        assert abs(sum(row.taken for row in rows) - rows[0].target) <= 6
+
+
 def test_flow_prefers_single_use_and_reroutes():
     flow = cheapest_flow({"ab": 10, "a": 10}, {"ab": ["a", "b"], "a": ["a"]}, {"a": 10, "b": 10})
     assert flow == {("ab", "b"): 10, ("a", "a"): 10}
