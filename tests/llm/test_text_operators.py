@@ -6,6 +6,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from fleetspark.llm.components import connected_components
 from fleetspark.llm.html_text import extract_main_text, label_counts, main_text, token_weights
 from fleetspark.llm.licenses import detect_licenses
@@ -215,3 +216,9 @@ def test_toxicity_ranks_held_out_texts(spark):
     kept = without_toxic(docs, model)
     assert kept.columns == docs.columns and kept.where("toxic = 0").count() == 300
     assert fit_toxicity(docs, docs.where("toxic = 0")).score(table(spark, ODD).select("doc_id", "text")).count() == len(ODD)
+
+
+def test_packed_corpus_holds_the_tokens(spark, vocabulary):
+    rows = corpus_pipeline.pack(spark, table(spark, ODD), "").collect()
+    text = b"".join(bytes(row.ids) for row in sorted(rows, key=lambda row: row.piece) if row.doc_id == 5)
+    assert text == encoder(vocabulary).ids(PROSE) + (1).to_bytes(4, "little")
