@@ -50,7 +50,7 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     labels = _table(spark, folder, "labels").select("doc_id", "toxic").where(~held_out(F.col("doc_id")))
     model = fit_toxicity(docs, labels)
     scored = model.score(docs.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "text"))
-    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+    return scored.withColumn("predicted", model.rejects(F.col("score")).cast("int"))
 
 
 def secret_findings(spark: SparkSession, folder: str) -> DataFrame:

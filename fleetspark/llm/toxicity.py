@@ -29,6 +29,7 @@ LABELLED_TEXTS = 20_000
 LEXICON_ENTRIES = 20_000
 LEAST_TEXTS = 3
 LEAST_WEIGHT = 2.0
+FIFTHS = 5
 # Lengths of the word beginnings, in bytes of UTF-8 like all words here.
 BEGINNINGS = (4, 5, 6, 7, 8)
 
@@ -141,7 +142,11 @@ def learn_lexicon(labelled: DataFrame) -> Lexicon:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A fitted scorer. Without examples of both labels it gives every text the same ``share``."""
+    """A fitted scorer.
+
+    Without trees, for want of examples of both labels, it cannot tell texts apart and gives every one the same
+    ``share``. Without a calibration the score is the trees' own probability.
+    """
 
     lexicon: Lexicon
     trees: GBTClassificationModel | None
@@ -151,13 +156,19 @@ class ToxicityModel:
     def score(self, docs: DataFrame, text_col: str = "text") -> DataFrame:
         """The columns of ``docs`` but the text, and ``score``: the probability from 0 to 1 of label 1."""
         others = [name for name in docs.columns if name not in (text_col, "score")]
-        if self.trees is None or self.calibration is None:
+        if self.trees is None:
             return docs.select(*others, F.lit(self.share).alias("score"))
         raw = _raw_scores(self.trees, with_features(docs.select(*others, text_col), self.lexicon, text_col))
+        if self.calibration is None:
+            return raw.select(*others, F.col("raw").alias("score"))
         # Calibration has steps; a trace of the raw probability keeps the order within them.
         score = F.col("calibrated") * 0.998 + F.col("raw") * 0.002
         return self.calibration.transform(raw).select(*others, F.greatest(F.lit(0.0), F.least(F.lit(1.0), score)).alias("score"))
 
+    def rejects(self, score: Column, threshold: float = 0.5) -> Column:
+        """Whether a text with this score counts as toxic; never without trees, as the score then says nothing about the text."""
+        return score >= threshold if self.trees is not None else F.lit(False)
+
 
 def with_features(docs: DataFrame, lexicon: Lexicon, text_col: str, label_col: str | None = None) -> DataFrame:
     """``docs`` with the text, its last column, replaced by its features."""
@@ -179,6 +190,11 @@ def _raw_scores(trees: GBTClassificationModel, features: DataFrame) -> DataFrame
     return trees.transform(features).withColumn("raw", vector_to_array("probability_")[1])
 
 
+def calibrating_fifth(sizes: list[int]) -> int | None:
+    """Which of the fifths of a label's texts calibrates: the first that leaves texts on both sides; None if the texts are too few."""
+    return next((i for i, size in enumerate(sizes) if 0 < size < sum(sizes)), None) if sum(sizes) >= FIFTHS else None
+
+
 def fit_toxicity(
     docs: DataFrame,
     labels: DataFrame,
@@ -189,8 +205,8 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Fit lexicon, trees and calibration on at most ``labelled_texts`` labelled texts, chosen by hash.
 
-    ``labels`` gives the label by id. Rows without a text or a label of 0 or 1 are left out. Every fifth text is kept from the trees and
-    calibrates their probability.
+    ``labels`` gives the label by id. Rows without a text or a label of 0 or 1 are left out. A fifth of the texts of each label is kept
+    from the trees and calibrates their probability; with fewer than five texts of a label, all teach the trees and nothing is calibrated.
     """
     texts = docs.where(F.col(text_col).isNotNull()).select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("draw"), F.col(text_col).alias("text"))
     known = labels.where(F.col(label_col).isin(0, 1)).select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label"))
@@ -203,12 +219,19 @@ def fit_toxicity(
     lexicon = learn_lexicon(sample)
     share = (lexicon.toxic + 1) / (lexicon.toxic + lexicon.other + 2)
     features = written(with_features(sample, lexicon, "text", "label"), "labelled-features")
-    to_trees = F.pmod("draw", F.lit(5)) != 0
-    parts = [features.where(to_trees), features.where(~to_trees)]
-    if any(part.select("label").distinct().count() < 2 for part in parts):
+    if not lexicon.toxic or not lexicon.other:
         return ToxicityModel(lexicon, None, None, share)
-    learner = GBTClassifier(featuresCol="features_", labelCol="label", maxIter=20, maxDepth=4, stepSize=0.3, minInstancesPerNode=5, seed=7)
+    fifth = F.pmod("draw", F.lit(FIFTHS))
+    sizes = {(row.label, row.fifth): row.n for row in features.groupBy("label", fifth.alias("fifth")).agg(F.count("*").alias("n")).collect()}
+    kept = [calibrating_fifth([sizes.get((label, i), 0) for i in range(FIFTHS)]) for label in (0, 1)]
+    calibrates = None not in kept
+    to_trees = F.when(F.col("label") == 0, fifth != kept[0]).otherwise(fifth != kept[1]) if calibrates else F.lit(True)
+    parts = [features.where(to_trees), features.where(~to_trees)]
+    leaf = min(5, lexicon.toxic, lexicon.other)
+    learner = GBTClassifier(featuresCol="features_", labelCol="label", maxIter=20, maxDepth=4, stepSize=0.3, minInstancesPerNode=leaf, seed=7)
     trees = learner.fit(parts[0]).setPredictionCol("predicted_").setProbabilityCol("probability_").setRawPredictionCol("margin_")
+    if not calibrates:
+        return ToxicityModel(lexicon, trees, None, share)
     calibration = IsotonicRegression(featuresCol="raw", labelCol="label", predictionCol="calibrated").fit(_raw_scores(trees, parts[1]))
     return ToxicityModel(lexicon, trees, calibration, share)
 
@@ -219,6 +242,6 @@ def held_out(id_column: Column, folds: int = 5) -> Column:
 
 
 def without_toxic(docs: DataFrame, model: ToxicityModel, text_col: str = "text", threshold: float = 0.5) -> DataFrame:
-    """The rows of ``docs`` that score below ``threshold``, with all their columns."""
+    """The rows of ``docs`` that score below ``threshold``, with all their columns; every row if the model cannot tell texts apart."""
     scored = model.score(docs.select(F.struct("*").alias("row_"), F.col(text_col).alias("text_")), "text_")
-    return scored.where(F.col("score") < threshold).select("row_.*")
+    return scored.where(~model.rejects(F.col("score"), threshold)).select("row_.*")

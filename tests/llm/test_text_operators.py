@@ -16,7 +16,7 @@ from fleetspark.llm.secrets import scan_versions, without_secrets
 from fleetspark.llm.simhash import block_masks, fingerprint, near_duplicates, one_per_group
 from fleetspark.llm.token_counts import count_in_chunks, token_counts
 from fleetspark.llm.tokenizing import encoder, vocabulary_path
-from fleetspark.llm.toxicity import fit_toxicity, without_toxic
+from fleetspark.llm.toxicity import calibrating_fifth, fit_toxicity, without_toxic
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, fingerprint string, score string"
 PROSE = " ".join(f"word{i % 97} thing{i % 89} of{i % 83}" for i in range(400))
@@ -218,6 +218,21 @@ def test_toxicity_ranks_held_out_texts(spark):
     assert fit_toxicity(docs, docs.where("toxic = 0")).score(table(spark, ODD).select("doc_id", "text")).count() == len(ODD)
 
 
+def test_few_or_no_toxic_labels_neither_drop_nor_pass_everything(spark):
+    # Mild insults stand in for toxic text here.
+    texts = [f"{'you idiot clown ' * 9 if i % 20 == 0 else 'a kind note '}number {i} {PROSE[i : i + 200]}" for i in range(200)]
+    docs = table(spark, texts).withColumn("toxic", (F.col("doc_id") % 20 == 0).cast("int"))
+    for labels in (docs.limit(0), docs.where("toxic = 1"), docs.where("toxic = 0")):
+        assert without_toxic(docs, fit_toxicity(docs, labels)).count() == 200
+    # Four toxic texts are too few to calibrate, but enough to learn from.
+    kept = without_toxic(docs, fit_toxicity(docs, docs.where("toxic = 0 or doc_id < 80")))
+    assert kept.where("toxic = 0").count() == kept.count() == 190
+
+
+def test_each_label_has_texts_to_calibrate():
+    assert [calibrating_fifth(sizes) for sizes in ([4, 3, 5, 2, 6], [0, 0, 2, 3, 0], [0, 9, 0, 0, 0], [1, 1, 1, 1, 0])] == [0, 2, None, None]
+
+
 def test_packed_corpus_holds_the_tokens(spark, vocabulary):
     rows = corpus_pipeline.pack(spark, table(spark, ODD), "").collect()
     text = b"".join(bytes(row.ids) for row in sorted(rows, key=lambda row: row.piece) if row.doc_id == 5)
