@@ -53,15 +53,15 @@ def fingerprint(text: str | None, shingle_words: int = 4) -> int:
 
 
 def fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 4) -> DataFrame:
-    """(id, fingerprint) for every row of ``docs``; a null text counts as empty."""
+    """(id, content, fingerprint) for every row of ``docs``; content is a hash of the text, and a null text counts as empty."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            found = [fingerprint(text, shingle_words) for text in batch.column(1).to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.int64())], ["id", "fingerprint"])
+            found = [fingerprint(text, shingle_words) for text in batch.column(2).to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(found, pa.int64())], ["id", "content", "fingerprint"])
 
-    source = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    return source.mapInArrow(run, f"id {source.schema['id'].dataType.simpleString()}, fingerprint bigint")
+    source = docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("content"), F.col(text_col).alias("text"))
+    return source.mapInArrow(run, f"id {source.schema['id'].dataType.simpleString()}, content bigint, fingerprint bigint")
 
 
 def block_masks(max_distance: int, rows: int) -> list[int]:
@@ -92,6 +92,19 @@ def close_pairs(distinct: DataFrame, max_distance: int = 4) -> DataFrame:
     return left.join(right, ["choice", "bits"]).where(close).select("a", "b").distinct()
 
 
+def _grouped(docs: DataFrame, id_col: str, text_col: str, shingle_words: int, max_distance: int) -> DataFrame:
+    """(id, content, fingerprint, component_id, root) for every row; ``root`` tells groups apart even if they share their smallest id."""
+    prints = written(fingerprints(docs, id_col, text_col, shingle_words), "fingerprints")
+    classes = written(prints.groupBy("fingerprint").agg(F.min("id").alias("first_id")), "fingerprint-classes")
+    roots = written(connected_components(close_pairs(classes.select("fingerprint"), max_distance)), "fingerprint-roots")
+    rooted = classes.join(roots, F.col("fingerprint") == F.col("node"), "left").select(
+        "fingerprint", "first_id", F.coalesce("root", "fingerprint").alias("root")
+    )
+    smallest = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
+    members = written(rooted.join(smallest, "root").select("fingerprint", "component_id", "root"), "fingerprint-members")
+    return prints.join(members, "fingerprint")
+
+
 def near_duplicates(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 4, max_distance: int = 4
 ) -> DataFrame:
@@ -103,23 +116,19 @@ def near_duplicates(
     like any other. A null id takes no part in choosing the smallest; an empty table gives an
     empty result.
     """
-    prints = written(fingerprints(docs, id_col, text_col, shingle_words), "fingerprints")
-    classes = written(prints.groupBy("fingerprint").agg(F.min("id").alias("first_id")), "fingerprint-classes")
-    roots = written(connected_components(close_pairs(classes.select("fingerprint"), max_distance)), "fingerprint-roots")
-    rooted = classes.join(roots, F.col("fingerprint") == F.col("node"), "left").select(
-        "fingerprint", "first_id", F.coalesce("root", "fingerprint").alias("root")
-    )
-    smallest = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    members = written(rooted.join(smallest, "root").select("fingerprint", "component_id"), "fingerprint-members")
-    return prints.join(members, "fingerprint").select(F.col("id").alias(id_col), "fingerprint", "component_id")
+    found = _grouped(docs, id_col, text_col, shingle_words, max_distance)
+    return found.select(F.col("id").alias(id_col), "fingerprint", "component_id")
 
 
-def one_per_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
+def one_per_group(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 4, max_distance: int = 4
+) -> DataFrame:
     """``docs`` with one document of each near-duplicate group: the one with the smallest id.
 
-    Repeated rows of that id are reduced to one. Rows without an id stay, as nothing can name them.
+    Different texts under one id each stand for their own group; repeated rows of one id and text are reduced
+    to one. Rows without an id stay, as nothing can name them.
     """
-    groups = near_duplicates(docs, id_col, text_col, **options)
-    kept = written(groups.where(F.col(id_col) == F.col("component_id")).select(id_col).distinct(), "kept-ids")
-    named = docs.join(kept, id_col, "left_semi").dropDuplicates([id_col])
-    return named.unionByName(docs.where(F.col(id_col).isNull()))
+    first = _grouped(docs, id_col, text_col, shingle_words, max_distance).where(F.col("id") == F.col("component_id"))
+    kept = first.groupBy("root").agg(F.min(F.struct("id", "content")).alias("first")).select(F.col("first.id").alias(id_col), F.col("first.content").alias("content_"))
+    named = docs.withColumn("content_", F.xxhash64(text_col)).join(written(kept, "kept-ids"), [id_col, "content_"], "left_semi")
+    return named.dropDuplicates([id_col, "content_"]).drop("content_").unionByName(docs.where(F.col(id_col).isNull()))

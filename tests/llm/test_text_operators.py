@@ -51,6 +51,14 @@ def test_fingerprint_links_follow_bit_distance(spark):
     assert near_duplicates(table(spark, [])).count() == 0
 
 
+def test_texts_that_share_an_id_stand_for_their_own_groups(spark):
+    other = " ".join(f"quite{i} another{i} text{i}" for i in range(90))
+    docs = table(spark, [PROSE, PROSE, other]).withColumn("doc_id", F.when(F.col("text") == PROSE, F.col("doc_id")).otherwise(F.lit(0).cast("bigint")))
+    kept = one_per_group(docs.unionByName(docs))
+    assert kept.columns == docs.columns
+    assert sorted((row.doc_id, row.text) for row in kept.collect()) == sorted([(0, PROSE), (0, other)])
+
+
 def test_block_masks_catch_every_close_pair():
     for rows in (10, 10**7, 10**12):
         masks = block_masks(4, rows)
