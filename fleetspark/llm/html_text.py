@@ -32,6 +32,8 @@ MARKUP = re.compile(
 )
 # Elements whose content is not text.
 RAW = {"script", "style", "noscript", "template", "textarea", "title", "iframe", "svg", "math", "object", "canvas"}
+# The end of a raw element, looked up where the page stands: lower-casing can change the length of a text.
+RAW_ENDS = {tag: re.compile("</" + tag, re.I | re.A) for tag in RAW}
 # Elements beside the article.
 ASIDE = {"nav", "footer", "aside", "button", "select", "dialog", "menu", "head"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
@@ -145,7 +147,6 @@ class OpenElements:
 def page_tokens(html: str) -> list[Token]:
     """Every tag and stretch of text of a page, with the elements around it that seem to lie beside the article."""
     tokens, at, elements = [], 0, OpenElements()
-    lowered = None
 
     def add(kind: str, text: str) -> None:
         size = len(text.split()) if kind.endswith("word") else 1
@@ -162,9 +163,8 @@ def page_tokens(html: str) -> list[Token]:
         at = found.end()
         closing, tag, attributes = found[1], (found[2] or "").lower(), found[3] or ""
         if tag in RAW and not closing:
-            lowered = lowered or html.lower()
-            end = lowered.find("</" + tag, at)
-            at = len(html) if end < 0 else end
+            end = RAW_ENDS[tag].search(html, at)
+            at = end.start() if end else len(html)
         elif tag and tag not in RAW:
             if closing:
                 elements.end(tag)

@@ -214,6 +214,12 @@ def test_names_of_wrappers_do_not_hide_the_text(page, weights):
     assert main_text(page, weights) == STORY_TEXT
 
 
+def test_letters_that_grow_in_lower_case_do_not_move_the_text(weights):
+    grown = "\u0130" * 40
+    assert main_text(f"<head><title>{grown}</title></head>{NAV}{STORY}", weights) == STORY_TEXT
+    assert main_text(f"<nav>{grown}</nav><SCRIPT>var a = '<p>';</Script>{STORY}", weights) == STORY_TEXT
+
+
 def test_toxicity_ranks_held_out_texts(spark):
     # Mild insults stand in for toxic text here.
     texts = [f"{'you idiot clown ' if i % 4 == 0 else 'a kind note '}number {i} {PROSE[i : i + 200]}" for i in range(400)]
