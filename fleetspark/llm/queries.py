@@ -7,17 +7,21 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetspark.llm.common import written
 from fleetspark.llm.html_text import extract_main_text
 from fleetspark.llm.licenses import detect_licenses
+from fleetspark.llm.line_cleaning import clean_lines
 from fleetspark.llm.mixing import mix_sources, word_count
 from fleetspark.llm.neighbours import nearest_neighbours
 from fleetspark.llm.packing import pack_documents
 from fleetspark.llm.secrets import BASE_RULES, scan_versions
 from fleetspark.llm.simhash import near_duplicates
+from fleetspark.llm.source_audit import source_divergence
 from fleetspark.llm.token_counts import token_counts
 from fleetspark.llm.tokenizing import vocabulary_path
 from fleetspark.llm.topk import exact_top_k
 from fleetspark.llm.toxicity import fit_toxicity, held_out
+from fleetspark.llm.vector_codes import codebook_digest, compress_vectors
 from fleetspark.session import new_work_dir
 
 VOCABULARY = "word_bpe_49k.json"
@@ -96,3 +100,24 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 def closest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The ten nearest neighbours found of every hundredth vector."""
     return nearest_neighbours(_table(spark, folder, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality measures of every document, and whether enough of its lines are prose to keep it."""
+    return clean_lines(_table(spark, folder, "documents"), with_text=False)
+
+
+def source_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the word use of every source lies from the others of its language, and the terms that show it."""
+    return source_divergence(_table(spark, folder, "documents"))
+
+
+def vector_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Four-byte code of every embedding, its error, and the summed error of its label."""
+    codes, books = compress_vectors(_table(spark, folder, "embeddings"), tag=F.col("label"))
+    codes = written(codes, "vector-codes")
+    by_label = codes.groupBy(F.col("tag").alias("label")).agg(F.try_sum("error").alias("label_error"))
+    digits = F.transform("code", lambda entry: F.lpad(F.lower(F.hex(entry)), 2, "0"))
+    return codes.join(by_label, codes["tag"].eqNullSafe(by_label["label"])).select(
+        "vec_id", F.array_join(digits, "").alias("code"), "error", "label_error", F.lit(codebook_digest(books)).alias("codebooks_sha256")
+    )
