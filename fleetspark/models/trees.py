@@ -5,7 +5,8 @@ children, cover, leaf value, tree weight). A row goes left when its feature valu
 threshold (a null value goes right). The output is the weighted sum of the reached leaves; boosted
 models pass it through the logistic function.
 
-Scoring walks node arrays and SHAP values use small tables made for each leaf; both run in Arrow batches.
+Scoring walks node arrays and SHAP values add up what each leaf gives; both run in Arrow batches. Models trained
+here become node tables too, see ``saved_nodes``.
 """
 
 from __future__ import annotations
@@ -107,6 +108,29 @@ class TreeModel:
 
         return total(*[value_of(name).cast("double") for name in self.features] or [F.lit(0.0)])
 
+    def staged(self, x: np.ndarray, features: list[str], depths: list[int], sizes: list[int]) -> np.ndarray:
+        """Outputs of the smaller models within this one, as rows x depths x sizes.
+
+        A tree cut at a depth gives the output of the node reached there. The first trees of a forest or a
+        boosted model are a smaller one; ``sizes`` must ascend.
+        """
+        feature, threshold, children, value, roots = self._node_arrays()
+        x = x[:, [features.index(name) for name in self.features]] if self.features else np.zeros((len(x), 1))
+        rows, total = np.arange(len(x)), np.zeros((len(x), len(depths)))
+        result = np.zeros((len(x), len(depths), len(sizes)))
+        for number, (root, weight) in enumerate(roots, 1):
+            node = np.full(len(x), root)
+            for depth in range(max(depths) + 1):
+                for place in np.flatnonzero(np.array(depths) == depth):
+                    total[:, place] += value[node] * weight
+                inner = children[node, 0] >= 0
+                if inner.any():
+                    left = x[rows, feature[node]] <= threshold[node]
+                    node = np.where(inner, children[node, left.astype(int)], node)
+            for place in np.flatnonzero(np.array(sizes) == number):
+                result[:, :, place] = total if self.logistic else total * len(roots) / number
+        return result
+
     def probability(self, value_of=F.col) -> Column:
         m = self.margin(value_of)
         return F.lit(1.0) / (F.lit(1.0) + F.exp(-m)) if self.logistic else m
@@ -116,7 +140,7 @@ class TreeModel:
         values = F.array(F.lit(0.0), *[F.col(name).cast("double") for name in self.features])
         return F.when(F.forall(values, lambda x: x.isNotNull()), self.lenient().probability())
 
-    # ------------------------------------------------------------------ TreeSHAP tables
+    # ------------------------------------------------------------------ TreeSHAP
 
     def base_value(self) -> float:
         """Expected output with no feature known: cover-weighted mean leaf value, summed over trees."""
@@ -158,45 +182,55 @@ class TreeModel:
         return out
 
 
-def shapley_weights(d: int) -> np.ndarray:
-    """w[k] = k! (d - k - 1)! / d! for coalitions of size k among d players."""
-    return np.array([math.factorial(k) * math.factorial(d - k - 1) / math.factorial(d) for k in range(d)])
-
+def leaf_attributions(value: float, z: np.ndarray, followed: np.ndarray) -> np.ndarray:
+    """A leaf's share in each path feature's Shapley value, one line per row of ``followed``.
 
-def pattern_table(value: float, z: np.ndarray) -> np.ndarray:
-    """Attributions of one leaf for every pattern of followed path features.
-
-    Row ``code`` (bit j set when the row satisfies the tests on path feature j) holds the leaf's
-    contribution to each path feature's Shapley value:
-    v (o_i - z_i) sum_S w(|S|) prod_{j in S} o_j prod_{j not in S, j != i} z_j.
+    ``followed`` says which path features keep a row on the way to the leaf, and ``z`` is the share of
+    training rows that each lets through. With o = 1 or 0 for followed, the share of feature i is
+    v (o_i - z_i) sum_S w(|S|) prod_{j in S} o_j prod_{j not in S, j != i} z_j. Since w(k) is the integral
+    of t^k (1 - t)^(d - 1 - k), the sum is the integral of prod_{j != i} (o_j t + z_j (1 - t)), a polynomial
+    that Gauss-Legendre quadrature integrates exactly with half as many points as features.
     """
     d = len(z)
-    codes = np.arange(1 << d)
-    o = ((codes[:, None] >> np.arange(d)[None, :]) & 1).astype(float)  # (2^d, d)
-    w = shapley_weights(d)
-    table = np.zeros((1 << d, d))
-    for i in range(d):
-        poly = np.zeros((1 << d, d))  # coefficients of prod_{j != i} (z_j + o_j t), degree < d
-        poly[:, 0] = 1.0
-        deg = 0
-        for j in range(d):
-            if j == i:
-                continue
-            nxt = poly * z[j]
-            nxt[:, 1:deg + 2] += poly[:, :deg + 1] * o[:, j:j + 1]
-            poly = nxt
-            deg += 1
-        table[:, i] = value * (o[:, i] - z[i]) * (poly @ w)
-    return table
+    points, weights = np.polynomial.legendre.leggauss(-(-d // 2))
+    t = (points + 1) / 2
+    factors = np.where(followed[:, :, None], t + z[:, None] * (1 - t), z[:, None] * (1 - t))  # rows x features x points
+    before, after = np.ones_like(factors), np.ones_like(factors)
+    np.cumprod(factors[:, :-1], axis=1, out=before[:, 1:])
+    after[:, :-1] = np.cumprod(factors[:, :0:-1], axis=1)[:, ::-1]
+    return value * (followed - z) * ((before * after) @ (weights / 2))
+
+
+def distinct_patterns(followed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different rows of a boolean matrix, and the number of each row's pattern."""
+    if followed.shape[1] > 62:
+        patterns, number = np.unique(followed, axis=0, return_inverse=True)
+        return patterns, number.ravel()
+    codes = np.zeros(len(followed), dtype=np.int64)
+    for j in range(followed.shape[1]):
+        codes |= followed[:, j].astype(np.int64) << j
+    _, first, number = np.unique(codes, return_index=True, return_inverse=True)
+    return followed[first], number
+
+
+@dataclass
+class Leaf:
+    """A leaf's value and path: the features on it, the share each lets through, and the range of values that follow it."""
+
+    value: float
+    features: np.ndarray
+    z: np.ndarray
+    low: np.ndarray  # values must not be at or below
+    high: np.ndarray  # values must be at or below, unless it is infinite
 
 
 @dataclass
 class ShapPlan:
-    """Precomputed per-leaf data for a model and a feature order (small, shipped to executors)."""
+    """The leaves of a model for one order of features (small, shipped to executors)."""
 
     features: list[str]
     base: float
-    leaves: list[tuple[np.ndarray, list[list[tuple[float, bool]]], np.ndarray]]  # (feature idx, tests, table)
+    leaves: list[Leaf]
 
     @classmethod
     def build(cls, model: TreeModel, features: list[str]) -> "ShapPlan":
@@ -204,28 +238,60 @@ class ShapPlan:
         index = {f: i for i, f in enumerate(features)}
         leaves = []
         for value, feats, z, tests in model.leaf_paths():
-            if not feats:
-                continue
-            leaves.append((np.array([index[f] for f in feats]), tests, pattern_table(value, z)))
+            if feats and value:
+                low = [max((threshold for threshold, left in on if not left), default=-np.inf) for on in tests]
+                high = [min((threshold for threshold, left in on if left), default=np.inf) for on in tests]
+                leaves.append(Leaf(value, np.array([index[f] for f in feats]), z, np.array(low), np.array(high)))
         return cls(features, model.base_value(), leaves)
 
     def explain(self, x: np.ndarray) -> np.ndarray:
         """SHAP values (rows x features) for a matrix of unscaled feature values (NaN = missing)."""
         phi = np.zeros_like(x, dtype=float)
+        columns = np.asfortranarray(x)
         with np.errstate(invalid="ignore"):
-            for idx, tests, table in self.leaves:
-                code = np.zeros(x.shape[0], dtype=np.int64)
-                for j, (col, conds) in enumerate(zip(idx, tests)):
-                    ok = np.ones(x.shape[0], dtype=bool)
-                    v = x[:, col]
-                    for thr, is_left in conds:
-                        left = v <= thr
-                        ok &= left if is_left else ~left
-                    code |= ok.astype(np.int64) << j
-                phi[:, idx] += table[code]
+            for leaf in self.leaves:
+                # A missing value goes right, so it fails only where the path turns left.
+                followed = np.column_stack([
+                    ~(columns[:, i] <= low) if np.isinf(high) else (columns[:, i] <= high) & ~(columns[:, i] <= low)
+                    for i, low, high in zip(leaf.features, leaf.low, leaf.high)
+                ])
+                patterns, number = distinct_patterns(followed)
+                phi[:, leaf.features] += leaf_attributions(leaf.value, leaf.z, patterns)[number]
         return phi
 
 
+def saved_nodes(
+    spark: SparkSession, path: str, kind: str, features: list[str], means: list[float] | None = None, scales: list[float] | None = None, model_id: int = 0
+) -> DataFrame:
+    """The node table of a tree model that Spark's own library saved at ``path``.
+
+    It has the columns of every stored model, so whatever scores or explains those takes this one as well.
+    ``features`` names the vector's places. With the ``means`` and ``scales`` that standardised them for training,
+    thresholds are those of unscaled features. Inner nodes keep the output that they would give as leaves. A boosted
+    model's output is its log-odds.
+    """
+    data = spark.read.parquet(f"{path}/data")
+    if kind == "decision_tree":
+        data = data.select(F.lit(0).alias("treeID"), F.struct("*").alias("nodeData")).withColumn("tree_weight", F.lit(1.0))
+    else:
+        trees = spark.read.parquet(f"{path}/treesMetadata").toDF("treeID", "metadata", "weight")
+        # The library boosts half log-odds.
+        weight = 2 * F.col("weight") if kind == "boosted_trees" else F.col("weight") / trees.count()
+        data = data.join(trees.select("treeID", weight.alias("tree_weight")), "treeID")
+    place, inner = F.col("nodeData.split.featureIndex"), F.col("nodeData.leftChild") >= 0
+    mean = F.array(*[F.lit(float(x)) for x in means or [0.0] * len(features)])
+    scale = F.array(*[F.lit(float(x)) for x in scales or [1.0] * len(features)])
+    threshold = F.get("nodeData.split.leftCategoriesOrThreshold", F.lit(0))
+    return data.select(
+        F.lit(model_id).cast("bigint").alias("model_id"), F.lit(kind).alias("model_kind"), F.col("treeID").alias("tree_id"),
+        F.col("nodeData.id").alias("node_id"), F.when(inner, F.get(F.array(*map(F.lit, features)), place)).alias("feature"),
+        F.when(inner, threshold * F.get(scale, place) + F.get(mean, place)).alias("threshold"),
+        F.col("nodeData.leftChild").alias("left_child"), F.col("nodeData.rightChild").alias("right_child"),
+        F.col("nodeData.rawCount").cast("double").alias("cover"), F.col("nodeData.prediction").alias("value"),
+        F.when(inner, F.col("nodeData.gain") * F.col("nodeData.rawCount")).alias("gain"), "tree_weight",
+    )
+
+
 def load_model(spark: SparkSession, nodes: DataFrame, model_id: int) -> TreeModel:
     """Collects one model's node rows (a fixed-size artefact, checked) into a TreeModel."""
     rows = nodes.filter(F.col("model_id") == F.lit(model_id)).dropDuplicates(["model_id", "tree_id", "node_id"])

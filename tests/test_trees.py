@@ -2,10 +2,11 @@
 
 import itertools
 import math
+from fractions import Fraction
 
 import numpy as np
 
-from fleetspark.models.trees import Node, ShapPlan, TreeModel, shap_leaders, shap_long, shap_steps
+from fleetspark.models.trees import Node, ShapPlan, TreeModel, leaf_attributions, shap_leaders, shap_long, shap_steps
 
 
 def random_tree(rng, depth, features):
@@ -86,3 +87,20 @@ def test_reports_of_each_row_follow_from_its_shapley_values(spark):
         assert mine[4].feature == "other features" and math.isclose(mine[4].shap, sum(x[3] for x in found[4:]), abs_tol=1e-12)
         assert mine[0].start_value == plan.base and all(a.end_value == b.start_value for a, b in zip(mine, mine[1:]))
         assert math.isclose(mine[4].end_value, plan.base + sum(x[3] for x in found), abs_tol=1e-12)
+
+
+def test_long_paths_are_explained_exactly():
+    rng = np.random.default_rng(6)
+    shares = [Fraction(int(x), 64) for x in rng.integers(1, 64, 30)]
+    followed = rng.random((5, 30)) < 0.8
+    followed[0] = True
+    found = leaf_attributions(2.0, np.array(shares, dtype=float), followed)
+    for row, got in zip(followed, found, strict=True):
+        for i in range(30):
+            sums = [Fraction(1)]  # over coalitions of each size, of what the other features let through
+            for j in range(30):
+                if j != i:
+                    sums = [a * shares[j] + b * int(row[j]) for a, b in zip([*sums, 0], [0, *sums], strict=True)]
+            weights = [Fraction(math.factorial(k) * math.factorial(29 - k), math.factorial(30)) for k in range(30)]
+            want = 2 * (int(row[i]) - shares[i]) * sum(w * s for w, s in zip(weights, sums, strict=True))
+            assert math.isclose(got[i], float(want), rel_tol=1e-9, abs_tol=1e-15)
