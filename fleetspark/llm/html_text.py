@@ -31,7 +31,7 @@ MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+>|[^>]*(?:>|\Z))", re.S
 )
 # Elements whose content is not text.
-RAW = {"script", "style", "noscript", "template", "textarea", "title", "iframe", "svg", "math", "object", "canvas"}
+RAW = {"script", "style", "noscript", "template", "textarea", "title", "iframe", "svg", "object", "canvas"}
 # The end of a raw element, looked up where the page stands: lower-casing can change the length of a text.
 RAW_ENDS = {tag: re.compile("</" + tag, re.I | re.A) for tag in RAW}
 # Elements beside the article.
@@ -54,22 +54,42 @@ ENDS = {
 BOUNDS = BLOCKS | ASIDE | {"form"}
 # Words in class, id or role that mark menus, adverts, notices and reader comments.
 ASIDE_NAMES = re.compile(
-    r"(?:^|(?<=[\s_-]))(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|header|masthead|menu|nav|navbar|navigation|"
+    r"(?:^|(?<=[\s_-]))(?<!has[_-])(?<!no[_-])(?<!with[_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|header|masthead|menu|nav|navbar|navigation|"
     r"newsletter|notice|pagination|popup|promo\w*|recommend\w*|related|replies|respond|share|sharing|sidebar|signup|social|sponsor\w*|"
     r"subscribe|toolbar|widget)(?=$|[\s_-])",
     re.I,
 )
+# Those of them that mark what readers wrote, which may well be longer than the article.
+READERS = frozenset({"comment", "comments", "disqus", "replies", "respond"})
 NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 # Names are believed as long as this share of the best region is left without the elements that bear them; names
 # that cover fewer words than a wrapper of an article would, as long as anything is left.
 LEAST_LEFT = 0.25
 WRAPPED_WORDS = 50
-# The page's title belongs to a region that begins at most so many words after it.
+# A page's title outside the region's element belongs to a region that begins at most so many words after it.
 TITLE_WITHIN = 30
 # The kinds of token that have a weight each.
 KINDS = ("word", "linked word", "tag", "list or link tag")
 
 
+class Element(NamedTuple):
+    """An open element, and the one around it."""
+
+    tag: str
+    depth: int
+    parent: "Element | None"
+
+
+def _shared(a: Element | None, b: Element | None) -> Element | None:
+    """The innermost element around both."""
+    while a is not b:
+        if a is None or b is None:
+            return None
+        deeper = max(a.depth, b.depth)
+        a, b = (a.parent if a.depth == deeper else a), (b.parent if b.depth == deeper else b)
+    return a
+
+
 @dataclass(eq=False)
 class Mark:
     """An element that its tag or its names place beside the article; ``names`` is empty if the tag alone does."""
@@ -87,6 +107,7 @@ class Token(NamedTuple):
     in_article: bool
     in_title: bool
     marks: tuple[Mark, ...]
+    element: Element | None
 
 
 def _mark(tag: str, attributes: str, in_article: bool) -> Mark | None:
@@ -107,6 +128,7 @@ class OpenElements:
         self.stack: list[tuple[str, tuple[Mark, ...]]] = []
         self.places: dict[str, list[int]] = defaultdict(list)
         self.bounds: list[int] = []
+        self.inner: Element | None = None
 
     def marks(self) -> tuple[Mark, ...]:
         return self.stack[-1][1] if self.stack else ()
@@ -119,6 +141,7 @@ class OpenElements:
         while len(self.stack) > place:
             tag, _ = self.stack.pop()
             self.places[tag].pop()
+            self.inner = self.inner.parent
             if tag in BOUNDS:
                 self.bounds.pop()
 
@@ -127,6 +150,7 @@ class OpenElements:
         if tag in BOUNDS:
             self.bounds.append(len(self.stack))
         self.stack.append((tag, (*self.marks(), mark) if mark else self.marks()))
+        self.inner = Element(tag, len(self.stack), self.inner)
 
     def before(self, tag: str) -> None:
         """End what the start of ``tag`` ends without an end tag."""
@@ -151,7 +175,7 @@ def page_tokens(html: str) -> list[Token]:
     def add(kind: str, text: str) -> None:
         size = len(text.split()) if kind.endswith("word") else 1
         in_article, in_title = bool(elements.places["article"] or elements.places["main"]), bool(elements.places["h1"])
-        tokens.append(Token(kind, text, size, in_article, in_title, elements.marks()))
+        tokens.append(Token(kind, text, size, in_article, in_title, elements.marks(), elements.inner))
 
     def text(part: str) -> None:
         if part:
@@ -228,22 +252,35 @@ def _best_region(tokens: list[Token], weights: dict[str, float]) -> tuple[float,
 def main_text(html: str | None, weights: dict[str, float]) -> str:
     """The blocks of the best-scoring region, parted by empty lines; white space becomes one space.
 
-    Elements named like menus or comments are left out, unless hardly anything would remain: then the name that
-    covers most words stands on a wrapper of the text, and is not believed on this page.
+    Elements named like menus are left out, unless hardly anything would remain: then the name that
+    covers most words stands on a wrapper of the text, and is not believed on this page. Readers' comments are left out
+    as long as any text remains. The region grows to the whole of the innermost element that holds it, unless that is the
+    page, so that a closing table or list of short items is not lost.
     """
     page = page_tokens(html or "")
     covered: Counter = Counter()
     for token in page:
         if token.marks and token.kind.endswith("word"):
-            covered.update(dict.fromkeys({name for mark in token.marks if not mark.titled for name in mark.names}, token.size))
+            covered.update(dict.fromkeys({name for mark in token.marks if not mark.titled for name in mark.names - READERS}, token.size))
     names = [name for name, _ in sorted(covered.items(), key=lambda item: (-item[1], item[0]))]
     wraps = bool(names) and covered[names[0]] >= WRAPPED_WORDS
-    least = LEAST_LEFT * _best_region(_visible(page, frozenset()), weights)[0] if wraps else 0.0
-    for believed in range(len(names) + 1):
-        tokens = _visible(page, frozenset(names[believed:]))
+    least = LEAST_LEFT * _best_region(_visible(page, READERS), weights)[0] if wraps else 0.0
+    for believed in [READERS.union(names[i:]) for i in range(len(names) + 1)] + [frozenset()]:
+        tokens = _visible(page, believed)
         score, first, last = _best_region(tokens, weights)
         if score > 0 and score >= least:
             break
+    around = _shared(tokens[first].element, tokens[last - 1].element) if last > first else None
+    if around and around.tag in ("html", "body"):
+        around = None
+
+    def within(place: int) -> bool:
+        return around is not None and _shared(around, tokens[place].element) is around
+
+    while last > first and last < len(tokens) and within(last):
+        last += 1
+    while last > first and first > 0 and within(first - 1):
+        first -= 1
     place, between = first, 0
     while last > first and place > 0 and between <= TITLE_WITHIN:
         place -= 1
@@ -257,7 +294,7 @@ def main_text(html: str | None, weights: dict[str, float]) -> str:
     while first < last < len(tokens) and tokens[last].text != "block":
         last += 1
     blocks, parts = [], []
-    for kind, text, *_ in [*tokens[first:last], Token("tag", "block", 1, False, False, ())]:
+    for kind, text, *_ in [*tokens[first:last], Token("tag", "block", 1, False, False, (), None)]:
         if kind.endswith("word"):
             parts.append(text)
         elif text == " ":

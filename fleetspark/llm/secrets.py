@@ -38,10 +38,11 @@ BASE_RULES = (
     Rule("hex", r"[0-9a-f]{24,}", least=24),
 )
 MORE_RULES = (
-    Rule("repo", r"gh[opsur]_[A-Za-z0-9]{36,255}"),
-    Rule("chat", r"xox[abprs]-[A-Za-z0-9-]{10,255}"),
+    Rule("repo", r"gh[opsur]_[A-Za-z0-9]{36,}", version=2),
+    Rule("chat", r"xox[abprs]-[A-Za-z0-9-]{10,}", version=2),
     Rule("signed", r"eyJ[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]{10,}"),
-    Rule("private", r"-----BEGIN [A-Z ]{0,40}PRIVATE KEY-----"),
+    # The whole key where its end is there, else its first line.
+    Rule("private", r"-----BEGIN [A-Z ]{0,40}PRIVATE KEY-----(?:[A-Za-z0-9+/=\s:,\\-]*?-----END [A-Z ]{0,40}PRIVATE KEY-----)?", version=2),
 )
 RULES = BASE_RULES + MORE_RULES
 
@@ -97,23 +98,20 @@ def _read(spark: SparkSession, path: str, schema: str) -> DataFrame:
 def update_ledger(versions: DataFrame, ledger: str, rules: tuple[Rule, ...] = RULES, text_col: str = "text") -> DataFrame:
     """Scan what the ledger folder has not seen yet; return all its findings of these rules.
 
-    Findings are written before the record of the scan. A run that breaks off in between scans
+    Texts are fetched only for hashes that the ledger lacks. Findings are written before the record of the scan. A run that breaks off in between scans
     those contents again, and the repeated findings are dropped on reading.
     """
     spark = versions.sparkSession
     seen = _read(spark, f"{ledger}/scans", SCANS).groupBy("blob").agg(F.flatten(F.collect_set("rules")).alias("done"))
     every = F.array(*[F.lit(rule.key) for rule in rules])
-    content = F.coalesce(F.col(text_col), F.lit(""))
-
-    def unseen(blobs: DataFrame) -> DataFrame:
-        left = F.array_except(every, F.coalesce("done", F.array().cast("array<string>")))
-        return blobs.join(seen, "blob", "left").withColumn("todo", left).where(F.size("todo") > 0).drop("done")
-
-    todo = unseen(versions.select(content_address(content).alias("blob"), content.alias("content")).dropDuplicates(["blob"]))
-    new = written(find_secrets(todo, rules), "secret-findings")
+    address = content_address(F.col(text_col)).alias("blob")
+    left = F.array_except(every, F.coalesce("done", F.array().cast("array<string>")))
+    unseen = versions.select(address).distinct().join(seen, "blob", "left").select("blob", left.alias("todo")).where(F.size("todo") > 0)
+    unseen = written(unseen, "unseen-contents")
+    texts = versions.select(address, F.coalesce(F.col(text_col), F.lit("")).alias("content")).join(unseen, "blob")
+    new = written(find_secrets(texts.dropDuplicates(["blob"]), rules), "secret-findings")
     new.write.mode("append").parquet(f"{ledger}/findings")
-    blobs = versions.select(content_address(F.col(text_col)).alias("blob")).distinct()
-    unseen(blobs).select("blob", F.col("todo").alias("rules")).write.mode("append").parquet(f"{ledger}/scans")
+    unseen.select("blob", F.col("todo").alias("rules")).write.mode("append").parquet(f"{ledger}/scans")
     return _read(spark, f"{ledger}/findings", FINDINGS).where(F.col("rule").isin([rule.key for rule in rules])).distinct()
 
 

@@ -24,9 +24,8 @@ from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
 from fleetspark.llm.common import slices, written
 
-# Bounds of the fit: labelled texts used, and lexicon entries kept.
+# Labelled texts used for the fit; they bound the lexicon too.
 LABELLED_TEXTS = 20_000
-LEXICON_ENTRIES = 20_000
 LEAST_TEXTS = 3
 LEAST_WEIGHT = 2.0
 FIFTHS = 5
@@ -130,13 +129,13 @@ _COUNTS = pa.schema([("entry", pa.binary()), ("toxic", pa.int64()), ("other", pa
 
 
 def learn_lexicon(labelled: DataFrame) -> Lexicon:
-    """The strongest entries of ``labelled(text, label)``; at most ``LEXICON_ENTRIES`` reach the driver."""
+    """The telling entries of ``labelled(text, label)``. Those texts are few, and so are the entries that several toxic ones share."""
     totals = {row.label: row.n for row in labelled.groupBy("label").agg(F.count("*").alias("n")).collect()}
     toxic, other = totals.get(1, 0), totals.get(0, 0)
     counts = labelled.select("text", "label").mapInArrow(_count_entries, "entry binary, toxic bigint, other bigint")
     summed = counts.groupBy("entry").agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other")).where(F.col("toxic") >= LEAST_TEXTS)
     odds = F.log((F.col("toxic") + 0.5) / (toxic + 1) * (other + 1) / (F.col("other") + 0.5)) - 2 / F.sqrt("toxic")
-    best = summed.withColumn("weight", odds).where(F.col("weight") >= LEAST_WEIGHT).orderBy(F.desc("weight"), "entry").limit(LEXICON_ENTRIES)
+    best = summed.where(odds >= LEAST_WEIGHT)
     return Lexicon({bytes(row.entry): (row.toxic, row.other) for row in best.collect()}, toxic, other)
 
 
@@ -154,15 +153,18 @@ class ToxicityModel:
     share: float
 
     def score(self, docs: DataFrame, text_col: str = "text") -> DataFrame:
-        """The columns of ``docs`` but the text, and ``score``: the probability from 0 to 1 of label 1."""
+        """The columns of ``docs`` but the text, and ``score``: the probability from 0 to 1 of label 1.
+
+        Null and empty texts have no words, and are scored as such. A column named score is replaced.
+        """
         others = [name for name in docs.columns if name not in (text_col, "score")]
         if self.trees is None:
             return docs.select(*others, F.lit(self.share).alias("score"))
         raw = _raw_scores(self.trees, with_features(docs.select(*others, text_col), self.lexicon, text_col))
         if self.calibration is None:
-            return raw.select(*others, F.col("raw").alias("score"))
+            return raw.select(*others, F.col("raw_").alias("score"))
         # Calibration has steps; a trace of the raw probability keeps the order within them.
-        score = F.col("calibrated") * 0.998 + F.col("raw") * 0.002
+        score = F.col("calibrated_") * 0.998 + F.col("raw_") * 0.002
         return self.calibration.transform(raw).select(*others, F.greatest(F.lit(0.0), F.least(F.lit(1.0), score)).alias("score"))
 
     def rejects(self, score: Column, threshold: float = 0.5) -> Column:
@@ -187,7 +189,7 @@ def with_features(docs: DataFrame, lexicon: Lexicon, text_col: str, label_col: s
 
 
 def _raw_scores(trees: GBTClassificationModel, features: DataFrame) -> DataFrame:
-    return trees.transform(features).withColumn("raw", vector_to_array("probability_")[1])
+    return trees.transform(features).withColumn("raw_", vector_to_array("probability_")[1])
 
 
 def calibrating_fifth(sizes: list[int]) -> int | None:
@@ -232,7 +234,7 @@ def fit_toxicity(
     trees = learner.fit(parts[0]).setPredictionCol("predicted_").setProbabilityCol("probability_").setRawPredictionCol("margin_")
     if not calibrates:
         return ToxicityModel(lexicon, trees, None, share)
-    calibration = IsotonicRegression(featuresCol="raw", labelCol="label", predictionCol="calibrated").fit(_raw_scores(trees, parts[1]))
+    calibration = IsotonicRegression(featuresCol="raw_", labelCol="label", predictionCol="calibrated_").fit(_raw_scores(trees, parts[1]))
     return ToxicityModel(lexicon, trees, calibration, share)
 
 

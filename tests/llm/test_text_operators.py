@@ -251,3 +251,41 @@ def test_packed_corpus_holds_the_tokens(spark, vocabulary):
     rows = corpus_pipeline.pack(spark, table(spark, ODD), "").collect()
     text = b"".join(bytes(row.ids) for row in sorted(rows, key=lambda row: row.piece) if row.doc_id == 5)
     assert text == encoder(vocabulary).ids(PROSE) + (1).to_bytes(4, "little")
+
+
+WEIGHTS = {"word": 1.0, "linked word": 0.1, "tag": -2.0, "list or link tag": -3.0}
+LONG_TALE = "<div id='c'><h1>Title</h1>" + "".join(f"<p>{'words of a story that go on and ' * 3}{i}.</p>" for i in range(3))
+
+
+@pytest.mark.parametrize("count", [1, 40, 400])
+def test_readers_comments_are_left_out_however_long(count):
+    comments = "".join(f"<div class='comment'><b>reader{i}</b><p>I liked this story very much, thank you {i}</p></div>" for i in range(count))
+    text = main_text(f"<body>{LONG_TALE}</div><div class='comments'>{comments}</div></body>", WEIGHTS)
+    assert text.startswith("Title\n\nwords") and text.endswith("on and 2.") and "reader" not in text
+    # A wrapper that only says whether there are comments is not one.
+    assert main_text(f"<body><div class='post has-comments'>{LONG_TALE}</div></div></body>", WEIGHTS) == text
+
+
+def test_short_items_and_formulas_of_the_text_are_kept():
+    table = "<table>" + "".join(f"<tr><td>k{i}</td><td>{i}</td></tr>" for i in range(40)) + "</table>"
+    text = main_text(f"<body><nav>Home</nav>{LONG_TALE.replace('<h1>', '<p>So.</p><h1>')}{table}</div><footer>Imprint</footer></body>", WEIGHTS)
+    assert text.startswith("So.\n\nTitle") and text.endswith("k39\n\n39")
+    assert main_text("<body><p>The value of <math><mi>x</mi><mo>=</mo><mn>42</mn></math> is known to all of us here</p></body>", WEIGHTS).startswith("The value of x=42 is")
+
+
+def test_one_label_only_and_columns_of_the_caller(spark):
+    docs = table(spark, [PROSE, None, ""]).withColumn("raw", F.lit(7.0))
+    labels = spark.createDataFrame([(0, 1), (1, 1)], "doc_id bigint, toxic int")
+    scored = fit_toxicity(docs, labels).score(docs).collect()
+    assert len(scored) == 3 and {row.raw for row in scored} == {7.0} and all(0 <= row.score <= 1 for row in scored)
+
+
+def test_a_whole_private_key_is_found_and_known_texts_stay_known(spark, tmp_path):
+    # A made-up key: the letters mean nothing.
+    key = "-----BEGIN RSA PRIVATE KEY-----\n" + "\n".join(["QUJD" * 16] * 20) + "\n-----END RSA PRIVATE KEY-----"
+    docs = table(spark, [f"before {key} after - and more", "-----BEGIN PRIVATE KEY----- cut off", None])
+    ledger = str(tmp_path / "ledger")
+    for _ in range(2):
+        found = {row.doc_id: [(span.kind, span.start, span.stop) for span in row.spans if span.kind == "private"] for row in scan_versions(docs, ledger).collect()}
+        assert found == {0: [("private", 7, 7 + len(key))], 1: [("private", 0, 27)], 2: []}
+    assert spark.read.parquet(f"{ledger}/scans").count() == 3
