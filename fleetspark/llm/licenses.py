@@ -3,7 +3,8 @@
 All rolling word k-grams of a text are joined, by hash, to their positions in known licence phrases and
 notices. A copied passage keeps the distance between its position in the text and in the template, so
 its hits lie on one diagonal. Words added or left out move the rest of a passage to a nearby diagonal;
-neighbouring diagonals are therefore merged. A merged span counts if it holds enough of the template.
+neighbouring diagonals are therefore merged. A merged span counts if it holds enough of the template, and
+the words that tell the licence from its relatives.
 """
 
 from __future__ import annotations
@@ -40,9 +41,22 @@ NOTICES = {
     "isc": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted",
     "mpl": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
     "unlicense": "This is free and unencumbered software released into the public domain",
-    "cc-by": "This work is licensed under a Creative Commons Attribution 4.0 International License",
+    "agpl-text": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
+    "Affero General Public License as published by the Free Software Foundation",
+    "lgpl-text": "This library is free software; you can redistribute it and/or modify it under the terms of the GNU "
+    "Lesser General Public License as published by the Free Software Foundation",
     "cc-by-nc": "Licensed under CC BY-NC 4.0",
 }
+# Words that must stand together in a span of these notices, as related licences differ in nothing else.
+DECIDING = {"gpl-text": "GNU General Public", "agpl-text": "GNU Affero General Public", "lgpl-text": "GNU Lesser General Public"}
+CREATIVE_COMMONS = {
+    "cc-by": "Attribution",
+    "cc-by-sa": "Attribution-ShareAlike",
+    "cc-by-nd": "Attribution-NoDerivatives",
+    "cc-by-nc": "Attribution-NonCommercial",
+    "cc-by-nc-sa": "Attribution-NonCommercial-ShareAlike",
+    "cc-by-nc-nd": "Attribution-NonCommercial-NoDerivatives",
+}
 
 
 @dataclass(frozen=True)
@@ -51,11 +65,17 @@ class Template:
     text: str
     gram: int
     phrase: bool
+    deciding: str = ""
 
 
 def templates() -> list[Template]:
     phrases = [Template(label, text, PHRASE_GRAM, True) for text, label in PHRASES.items()]
-    return phrases + [Template(label, text, NOTICE_GRAM, False) for label, text in NOTICES.items()]
+    notices = [Template(label, text, NOTICE_GRAM, False, DECIDING.get(label, "")) for label, text in NOTICES.items()]
+    commons = [
+        Template(label, f"This work is licensed under a Creative Commons {name} 4.0 International License", NOTICE_GRAM, False, f"Commons {name} 4")
+        for label, name in CREATIVE_COMMONS.items()
+    ]
+    return phrases + notices + commons
 
 
 # Multipliers of the hashes: odd 64-bit constants. The powers hash a word by its bytes' places.
@@ -113,14 +133,17 @@ def gram_hashes(words: np.ndarray, gram: int) -> np.ndarray:
 
 
 def _template_table(docs: DataFrame, known: list[Template]) -> DataFrame:
-    rows = [
-        (int(value), i, place)
-        for i, template in enumerate(known)
-        for place, value in enumerate(gram_hashes(word_hashes(template.text), template.gram))
-    ]
+    """Places of all k-grams, and whether each holds all the deciding words of its template."""
+    rows = []
+    for i, template in enumerate(known):
+        words, deciding = word_hashes(template.text), word_hashes(template.deciding)
+        starts = [at for at in range(len(words)) if np.array_equal(words[at : at + len(deciding)], deciding)] if len(deciding) else []
+        for place, value in enumerate(gram_hashes(words, template.gram)):
+            decides = not len(deciding) or any(place <= at and at + len(deciding) <= place + template.gram for at in starts)
+            rows.append((int(value), i, place, decides))
     # The one row that every document meets, so that documents without a hit stay in the result.
-    rows.append((0, -1, 0))
-    return docs.sparkSession.createDataFrame(rows, "hash bigint, template int, place int")
+    rows.append((0, -1, 0, False))
+    return docs.sparkSession.createDataFrame(rows, "hash bigint, template int, place int, decides boolean")
 
 
 def _labels(condition: Column) -> Column:
@@ -134,7 +157,8 @@ def detect_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     n_words; n_base, first_word and last_word (number, smallest and largest start of the places
     where a phrase stands; null starts if none); base_labels and labels (sorted and comma-joined, of the
     phrases and of phrases and notices together); score (largest covered share of a template, 1 for a
-    phrase). A null text has no words. Repeated rows are reported one by one.
+    phrase); spans (start, stop, label and covered share of every place found, in words, the stop exclusive). A null
+    text has no words. Repeated rows are reported one by one.
     """
     known = known or templates()
 
@@ -159,15 +183,15 @@ def detect_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         hashed.select("row", "id", "n_words", F.posexplode("grams").alias("at", "hash"))
         # The template table holds one row per word of the templates, whatever the input.
         .join(F.broadcast(_template_table(docs, known)), "hash")
-        .select("row", "id", "n_words", "template", "place", F.when(F.col("at") < pairs, F.col("at")).otherwise(F.col("at") - pairs).alias("word"))
+        .select("row", "id", "n_words", "template", "place", "decides", F.when(F.col("at") < pairs, F.col("at")).otherwise(F.col("at") - pairs).alias("word"))
         .repartition("row")
     )
     votes = hits.groupBy("row", "template", (F.col("word") - F.col("place")).alias("diagonal")).agg(
-        F.first("id").alias("id"), F.first("n_words").alias("n_words"), F.count("*").alias("votes")
+        F.first("id").alias("id"), F.first("n_words").alias("n_words"), F.count("*").alias("votes"), F.max("decides").alias("decides"), F.max("word").alias("last")
     )
-    info = [(i, t.label, t.phrase, len(gram_hashes(word_hashes(t.text), t.gram))) for i, t in enumerate(known)]
+    info = [(i, t.label, t.phrase, t.gram, len(gram_hashes(word_hashes(t.text), t.gram))) for i, t in enumerate(known)]
     labelled = votes.join(
-        F.broadcast(docs.sparkSession.createDataFrame(info, "template int, label string, phrase boolean, grams bigint")), "template", "left"
+        F.broadcast(docs.sparkSession.createDataFrame(info, "template int, label string, phrase boolean, gram int, grams bigint")), "template", "left"
     )
     along = Window.partitionBy("row", "template").orderBy("diagonal")
     # A phrase stands on a single diagonal; only notices may shift within a passage.
@@ -182,12 +206,15 @@ def detect_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
             F.first("n_words").alias("n_words"),
             F.first("label").alias("label"),
             F.first("phrase").alias("phrase"),
+            F.max("decides").alias("decided"),
             F.min("diagonal").alias("start"),
+            F.max(F.col("last") + F.col("gram")).alias("stop"),
             F.least(F.sum("votes") / F.first("grams"), F.lit(1.0)).alias("coverage"),
         )
     )
     base = F.col("phrase") & (F.col("coverage") >= 1)
-    found = base | (~F.col("phrase") & (F.col("coverage") >= LEAST_COVERAGE))
+    found = base | (~F.col("phrase") & (F.col("coverage") >= LEAST_COVERAGE) & F.col("decided"))
+    place = F.struct(F.greatest("start", F.lit(0)).alias("start"), "stop", "label", "coverage")
     return spans.groupBy("row").agg(
         F.first("id").alias(id_col),
         F.first("n_words").alias("n_words"),
@@ -197,4 +224,5 @@ def detect_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         _labels(base).alias("base_labels"),
         _labels(found).alias("labels"),
         F.coalesce(F.max(F.when(found, F.col("coverage"))), F.lit(0.0)).alias("score"),
+        F.array_sort(F.collect_list(F.when(found, place))).alias("spans"),
     ).drop("row")

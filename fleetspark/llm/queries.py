@@ -73,7 +73,7 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
     """Licence phrases and notices in every document."""
-    return detect_licenses(_table(spark, folder, "documents"))
+    return detect_licenses(_table(spark, folder, "documents")).drop("spans")
 
 
 def highest_products(spark: SparkSession, folder: str) -> DataFrame:

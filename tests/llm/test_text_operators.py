@@ -289,3 +289,13 @@ def test_a_whole_private_key_is_found_and_known_texts_stay_known(spark, tmp_path
         found = {row.doc_id: [(span.kind, span.start, span.stop) for span in row.spans if span.kind == "private"] for row in scan_versions(docs, ledger).collect()}
         assert found == {0: [("private", 7, 7 + len(key))], 1: [("private", 0, 27)], 2: []}
     assert spark.read.parquet(f"{ledger}/scans").count() == 3
+
+
+def test_related_licenses_are_told_apart(spark):
+    commons = "This work is licensed under a Creative Commons Attribution{} 4.0 International License."
+    gnu = "This program is free software: you can redistribute it and/or modify it under the terms of the GNU {}General Public License as published by the Free Software Foundation"
+    texts = [commons.format(""), commons.format("-NonCommercial"), commons.format("-NoDerivatives"), "See here. " + gnu.format(""), gnu.format("Affero ")]
+    rows = sorted(detect_licenses(table(spark, texts)).collect(), key=lambda row: row.doc_id)
+    assert [row.labels for row in rows] == ["cc-by", "cc-by-nc", "cc-by-nd", "gpl,gpl-text", "agpl-text,gpl"]
+    assert [(span.start, span.stop) for span in rows[3].spans if span.label == "gpl-text"] == [(2, 2 + len(gnu.format("").replace("/", " ").split()))]
+    assert detect_licenses(table(spark, [])).count() == 0
