@@ -46,6 +46,7 @@ MORE_RULES = (
 )
 RULES = BASE_RULES + MORE_RULES
 
+BROADCAST_HASHES = 20_000
 SCANS = "blob string, rules array<string>"
 FINDINGS = "blob string, rule string, kind string, start bigint, stop bigint"
 
@@ -108,8 +109,11 @@ def update_ledger(versions: DataFrame, ledger: str, rules: tuple[Rule, ...] = RU
     left = F.array_except(every, F.coalesce("done", F.array().cast("array<string>")))
     unseen = versions.select(address).distinct().join(seen, "blob", "left").select("blob", left.alias("todo")).where(F.size("todo") > 0)
     unseen = written(unseen, "unseen-contents")
-    texts = versions.select(address, F.coalesce(F.col(text_col), F.lit("")).alias("content")).join(unseen, "blob")
-    new = written(find_secrets(texts.dropDuplicates(["blob"]), rules), "secret-findings")
+    texts = versions.select(address, F.coalesce(F.col(text_col), F.lit("")).alias("content"))
+    # A few new hashes pick out their texts before anything is shuffled. For many, copies are merged first, so that they do not meet in one task.
+    few = unseen.count() <= BROADCAST_HASHES
+    new_texts = texts.join(F.broadcast(unseen), "blob").dropDuplicates(["blob"]) if few else texts.dropDuplicates(["blob"]).join(unseen, "blob")
+    new = written(find_secrets(new_texts, rules), "secret-findings")
     new.write.mode("append").parquet(f"{ledger}/findings")
     unseen.select("blob", F.col("todo").alias("rules")).write.mode("append").parquet(f"{ledger}/scans")
     return _read(spark, f"{ledger}/findings", FINDINGS).where(F.col("rule").isin([rule.key for rule in rules])).distinct()
