@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from fleetspark import schema as S
 from fleetspark.functions import safe_corr
+from fleetspark.session import new_work_dir
 
 RANGES = 64
 
@@ -39,6 +40,10 @@ def value_counts(long: DataFrame, groups: list[str], value: str = "value", range
     Counts run within one range of values and start from the totals of the ranges below it.
     """
     counts = long.filter(F.col(value).isNotNull()).groupBy(*groups, value).agg(F.count(F.lit(1)).alias("_cnt"))
+    # Edges, totals and positions all start from these counts, so they are made once.
+    path = new_work_dir(long.sparkSession, "value-counts")
+    counts.write.parquet(path)
+    counts = long.sparkSession.read.parquet(path)
     # Approximate edges are enough: they only decide how evenly the values are spread.
     shares = [i / ranges for i in range(1, ranges)]
     edges = counts.groupBy(*groups).agg(F.percentile_approx(value, shares).alias("_edges"))
