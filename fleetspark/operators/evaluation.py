@@ -3,7 +3,7 @@
 Exact ROC needs running counts over the distinct probabilities of a model in descending order. A
 plain window per model would put every distinct probability of a model in one task, so the
 running counts are built in two levels: probabilities are grouped into ordered *score buckets*
-(log-spaced towards 0 and towards 1, 256 per octave, so near-certain scores still spread out),
+(log-spaced towards 0 and towards 1, so near-certain scores still spread out),
 bucket totals are prefix-summed in a small table, and each bucket then adds its own running
 counts in a bounded window.
 """
@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetspark.session import new_work_dir
+
 MODEL = "model_name"
 LABEL = "failure"
 PROB = "probability"
@@ -20,6 +22,7 @@ PROB = "probability"
 _PER_OCTAVE = 4096  # buckets per halving of the distance to 0 or 1
 _FINE = 65_536
 _OCTAVES = 1100  # more than a double has
+_PIECES = 1024  # pieces of a bucket that is split again
 
 
 def score_bucket(p: str | Column = PROB, per_octave: int = _PER_OCTAVE) -> Column:
@@ -113,16 +116,35 @@ def exact_auc(valid: DataFrame) -> DataFrame:
                F.col("_wins") / (F.col("positives") * F.col("negatives"))).alias("auc"))
 
 
-def approx_auc(valid: DataFrame) -> DataFrame:
-    """AUC from score-bucket counts only; scores sharing a bucket count as ties.
+def approx_auc(valid: DataFrame, tolerance: float = 0.001) -> DataFrame:
+    """AUC from score-bucket counts only, within ``tolerance`` of the exact value for any band of scores.
 
-    The error is at most half the share of (positive, negative) pairs that share a bucket, which
-    log-spaced buckets keep small. Only bucket totals are shuffled.
+    Scores sharing a bucket count as ties, which is wrong by at most half its pairs. A bucket that holds more
+    than ``tolerance`` of both classes, and more than one score, is cut into equal pieces until none is left.
+    The other buckets' errors add up to at most ``tolerance``. Only bucket totals are shuffled, and each further
+    pass needs at most 1 / ``tolerance`` buckets of a model.
     """
-    b = valid.groupBy(MODEL, score_bucket(PROB, _FINE).alias("_b")).agg(
-        F.count_if(F.col(LABEL) == 1).alias("pos"), F.count_if(F.col(LABEL) == 0).alias("neg"))
+    spark = valid.sparkSession
+    totals, settled = class_counts(valid), None
+    rows = valid.select(MODEL, LABEL, PROB, F.array(score_bucket(PROB, _FINE)).alias("_b"))
+    while True:
+        path = new_work_dir(spark, "score-buckets")
+        counts = rows.groupBy(MODEL, "_b").agg(
+            F.count_if(F.col(LABEL) == 1).alias("pos"), F.count_if(F.col(LABEL) == 0).alias("neg"),
+            F.min(PROB).alias("_low"), F.max(PROB).alias("_high"))
+        shares = [F.try_divide(F.col(n), F.col(total)) for n, total in (("pos", "positives"), ("neg", "negatives"))]
+        heavy = F.coalesce((F.least(*shares) > tolerance) & (F.col("_low") < F.col("_high")), F.lit(False))
+        counts.join(totals, MODEL).withColumn("_heavy", heavy).write.parquet(path)
+        counts = spark.read.parquet(path)
+        done = counts.where(~F.col("_heavy")).select(MODEL, "_b", "pos", "neg")
+        settled = done if settled is None else settled.unionByName(done)
+        if counts.where("_heavy").isEmpty():
+            break
+        piece = F.floor((F.col(PROB) - F.col("_low")) / (F.col("_high") - F.col("_low")) * F.lit(float(_PIECES)))
+        rows = rows.join(counts.where("_heavy").select(MODEL, "_b", "_low", "_high"), [MODEL, "_b"]).select(
+            MODEL, LABEL, PROB, F.concat("_b", F.array(piece)).alias("_b"))
     lower = Window.partitionBy(MODEL).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    w = b.select(MODEL, "pos", "neg", F.coalesce(F.sum("neg").over(lower), F.lit(0)).alias("_below"))
+    w = settled.select(MODEL, "pos", "neg", F.coalesce(F.sum("neg").over(lower), F.lit(0)).alias("_below"))
     return w.groupBy(MODEL).agg(
         F.sum("pos").alias("positives"), F.sum("neg").alias("negatives"),
         F.sum(F.col("pos") * (F.col("_below") + 0.5 * F.col("neg"))).alias("_wins"),

@@ -41,6 +41,22 @@ def test_approx_auc_within_bound(spark, data_dir):
             assert abs(approx[m] - a) <= 0.002
 
 
+def test_approx_auc_splits_narrow_bands(spark):
+    random = np.random.default_rng(3)
+    rows = []
+    for model, width in (("narrow", 1e-6), ("narrower", 1e-12), ("ties", 0.0)):
+        for i in range(4000):
+            failed = i % 4 == 0
+            rows.append((model, i, int(failed), 0.4 + width * float(random.beta(4, 2) if failed else random.beta(2, 3))))
+    rows += [("one class", i, 0, 0.3 + i * 1e-9) for i in range(50)]
+    scored = spark.createDataFrame(rows, "model_name string, row_id long, failure int, probability double")
+    exact = {row.model_name: row.auc for row in E.exact_auc(scored).collect()}
+    found = {row.model_name: row for row in E.approx_auc(scored).collect()}
+    assert exact["narrow"] > 0.7 and found["ties"].auc_approx == 0.5 and found["one class"].auc_approx is None
+    assert all(abs(found[name].auc_approx - exact[name]) <= 0.001 for name in ("narrow", "narrower", "ties"))
+    assert all((found[name].positives, found[name].negatives) == (1000, 3000) for name in ("narrow", "narrower", "ties"))
+
+
 def test_score_bucket_is_monotone(spark):
     ps = sorted(set([0.0, 1.0, 0.5, 1e-300, 1 - 1e-16, 0.25, 0.75] + list(np.random.default_rng(1).random(500))))
     df = spark.createDataFrame([(float(p),) for p in ps], "probability double")
