@@ -21,7 +21,8 @@ from fleetspark.llm.vectors import block_pairs, same_width, search_rows, unpacke
 
 PROJECTED = 8
 CONFIDENCE = 0.97
-LEAF_ROWS = 128
+LEAF_ROWS = 1_024
+ROUNDING = 1e-9
 SEED = 11
 
 
@@ -43,7 +44,7 @@ class ProjectionTree:
         self.low: list[np.ndarray] = []
         self.high: list[np.ndarray] = []
         self.children: list[tuple[int, int] | None] = []
-        self.rows: list[np.ndarray] = []
+        self.rows: list[np.ndarray | slice] = []
         waiting = [(np.arange(len(points)), -1)] if len(points) else []
         while waiting:
             rows, parent = waiting.pop()
@@ -59,7 +60,7 @@ class ProjectionTree:
                 halves = np.argpartition(here[:, spread.argmax()], len(rows) // 2)
                 waiting += [(rows[halves[: len(rows) // 2]], node), (rows[halves[len(rows) // 2 :]], node)]
 
-    def by_distance(self, point: np.ndarray) -> Iterator[tuple[float, np.ndarray]]:
+    def by_distance(self, point: np.ndarray) -> Iterator[tuple[float, np.ndarray | slice]]:
         """(smallest squared distance of what is left, rows) leaf by leaf, nearest box first."""
         waiting = [(0.0, 0)] if self.rows else []
         while waiting:
@@ -72,18 +73,37 @@ class ProjectionTree:
                 heapq.heappush(waiting, (float(beyond @ beyond), child))
 
 
-def nearest_in_block(query: np.ndarray, own: int, names: np.ndarray, vectors: np.ndarray, tree: ProjectionTree, point: np.ndarray, k: int, confidence: float) -> tuple[np.ndarray, np.ndarray]:
-    """Ids and distances of the k nearest rows found in one block."""
-    ids, distances = np.zeros(0, dtype=np.int64), np.zeros(0)
-    for beyond, rows in tree.by_distance(point):
-        if len(ids) == k and (distances[-1] == 0 or chi_square_below(beyond / distances[-1] ** 2) >= confidence) and beyond > 0:
-            break
-        rows = rows[names[rows] != own]
-        ids = np.concatenate([ids, names[rows]])
-        distances = np.concatenate([distances, np.sqrt(((vectors[rows] - query) ** 2).sum(axis=1))])
-        order = np.lexsort((ids, distances))[:k]
-        ids, distances = ids[order], distances[order]
-    return ids, distances
+class IndexedBlock:
+    """Rows of one block in the order of their tree's leaves, so that a leaf is read in one stretch."""
+
+    def __init__(self, names: np.ndarray, vectors: np.ndarray, projection: np.ndarray):
+        self.tree = ProjectionTree(vectors @ projection)
+        leaves = [node for node, children in enumerate(self.tree.children) if children is None]
+        order = np.concatenate([self.tree.rows[leaf] for leaf in leaves]) if leaves else np.zeros(0, dtype=np.int64)
+        ends = np.cumsum([len(self.tree.rows[leaf]) for leaf in leaves]).tolist()
+        for leaf, start, end in zip(leaves, [0, *ends], ends, strict=False):
+            self.tree.rows[leaf] = slice(start, end)
+        self.names, self.vectors = names[order], vectors[order]
+        self.squares = np.einsum("ij,ij->i", self.vectors, self.vectors)
+
+    def nearest(self, query: np.ndarray, own: int, point: np.ndarray, k: int, confidence: float) -> tuple[np.ndarray, np.ndarray]:
+        """Ids and distances of the k nearest rows found; ``point`` is the projected query."""
+        ids, distances, square = np.zeros(0, dtype=np.int64), np.zeros(0), query @ query
+        for beyond, leaf in self.tree.by_distance(point):
+            if len(ids) == k and (distances[-1] == 0 or chi_square_below(beyond / distances[-1] ** 2) >= confidence) and beyond > 0:
+                break
+            possible = self.names[leaf] != own
+            if len(ids) == k:
+                # Products give each distance up to rounding; only rows that may rank need the precise one.
+                sizes = self.squares[leaf] + square
+                possible &= ~(sizes * (1 - ROUNDING) - 2 * (self.vectors[leaf] @ query) > distances[-1] ** 2)
+            rows = leaf.start + np.flatnonzero(possible)
+            if len(rows):
+                ids = np.concatenate([ids, self.names[rows]])
+                distances = np.concatenate([distances, np.sqrt(((self.vectors[rows] - query) ** 2).sum(axis=1))])
+                order = np.lexsort((ids, distances))[:k]
+                ids, distances = ids[order], distances[order]
+        return ids, distances
 
 
 def nearest_neighbours(
@@ -106,11 +126,8 @@ def nearest_neighbours(
                 asked, queries = unpacked(row["query_ids"], row["query_data"], row["query_width"])
                 queries, data = same_width(queries, data)
                 projection = np.random.default_rng(SEED).standard_normal((data.shape[1], PROJECTED))
-                tree = ProjectionTree(data @ projection)
-                points = queries @ projection
-                found = [
-                    nearest_in_block(queries[i], own, names, data, tree, points[i], k, confidence) for i, own in enumerate(asked.tolist())
-                ]
+                block, points = IndexedBlock(names, data, projection), queries @ projection
+                found = [block.nearest(queries[i], own, points[i], k, confidence) for i, own in enumerate(asked.tolist())]
                 yield pa.RecordBatch.from_arrays(
                     [
                         pa.array(np.repeat(asked, [len(ids) for ids, _ in found])),
