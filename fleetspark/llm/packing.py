@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetspark.llm.common import slices, written
-from fleetspark.llm.tokenizing import encoder
+from fleetspark.llm.tokenizing import REMEMBERED_WORDS, encoder
 
 CLASSES = 256
 ROUNDS = 1200
@@ -149,7 +149,14 @@ def _fill_gaps(opened: list[tuple[tuple[int, ...], int]], left: Counter, capacit
 
 
 def cut_documents(
-    docs: DataFrame, vocabulary: str, capacity: int, end_id: int, id_col: str = "doc_id", text_col: str = "text", with_ids: bool = False
+    docs: DataFrame,
+    vocabulary: str,
+    capacity: int,
+    end_id: int,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    with_ids: bool = False,
+    remembered_words: int = REMEMBERED_WORDS,
 ) -> DataFrame:
     """Token pieces of every document, each at most ``capacity`` long.
 
@@ -158,7 +165,7 @@ def cut_documents(
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        texts_to_ids = encoder(vocabulary)
+        texts_to_ids = encoder(vocabulary, remembered_words)
         end = end_id.to_bytes(4, "little")
         part, seen = TaskContext.get().partitionId(), Counter()
         for batch in slices(batches):
@@ -201,15 +208,17 @@ def pack_documents(
     id_col: str = "doc_id",
     text_col: str = "text",
     with_ids: bool = False,
+    remembered_words: int = REMEMBERED_WORDS,
 ) -> DataFrame:
     """Every piece of every document with its sequence and its place there.
 
     A document is its token ids followed by ``end_id``; null and empty texts are that one id. Only
     documents longer than ``capacity`` are cut. Pieces of a sequence lie without gaps from offset 0.
-    Repeated rows are packed as often as they occur, and an empty table packs into nothing.
+    Repeated rows are packed as often as they occur, and an empty table packs into nothing. Fewer
+    ``remembered_words`` take less memory in each Python worker and more time; the result is the same.
     """
     spark = docs.sparkSession
-    pieces = written(cut_documents(docs, vocabulary, capacity, end_id, id_col, text_col, with_ids), "pieces")
+    pieces = written(cut_documents(docs, vocabulary, capacity, end_id, id_col, text_col, with_ids, remembered_words), "pieces")
     counts = written(pieces.groupBy("length", "part").agg(F.count("*").alias("n")), "piece-counts")
     # One entry per length: at most ``capacity`` rows reach the driver.
     histogram = {row.length: row.n for row in counts.groupBy("length").agg(F.sum("n").alias("n")).collect()}

@@ -45,16 +45,17 @@ class TextEncoder:
     """Encodes whole texts to little-endian unsigned 32-bit ids, as the tokenizer library does.
 
     Where the tokenizer treats words alone, the ids of each word are remembered, which saves most
-    of the work on natural text. After ``REMEMBERED_WORDS`` words a new memory begins; the one before
+    of the work on natural text. After ``remembered_words`` words a new memory begins; the one before
     is kept to refill it with words still in use, and older ones are forgotten.
     """
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, remembered_words: int = REMEMBERED_WORDS):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self._by_word = _treats_words_alone(self.tokenizer)
+        self._most = remembered_words
         self._words: dict[bytes, bytes] = {}
         self._words_before: dict[bytes, bytes] = {}
         self._letters: dict[str, bytes] = {}
@@ -100,9 +101,9 @@ class TextEncoder:
         return known
 
     def _learn(self, words: list[bytes]) -> None:
-        if len(self._words) > REMEMBERED_WORDS:
+        if len(self._words) > self._most:
             self._words_before, self._words = self._words, {}
-        if len(self._letters) > REMEMBERED_WORDS:
+        if len(self._letters) > self._most:
             self._letters = {}
         before, remembered, letters = self._words_before.get, self._words, self._letters
         for word in words:
@@ -129,6 +130,6 @@ class TextEncoder:
 
 
 @lru_cache(maxsize=2)
-def encoder(path: str) -> TextEncoder:
+def encoder(path: str, remembered_words: int = REMEMBERED_WORDS) -> TextEncoder:
     """One encoder per worker process and vocabulary, kept between tasks."""
-    return TextEncoder(path)
+    return TextEncoder(path, remembered_words)

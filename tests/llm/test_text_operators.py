@@ -15,7 +15,7 @@ from fleetspark.llm.packing import pack_documents, plan_sequences
 from fleetspark.llm.secrets import scan_versions, without_secrets
 from fleetspark.llm.simhash import block_masks, fingerprint, near_duplicates, one_per_group
 from fleetspark.llm.token_counts import count_in_chunks, token_counts
-from fleetspark.llm.tokenizing import encoder, vocabulary_path
+from fleetspark.llm.tokenizing import TextEncoder, encoder, vocabulary_path
 from fleetspark.llm.toxicity import calibrating_fifth, fit_toxicity, without_toxic
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, fingerprint string, score string"
@@ -299,3 +299,11 @@ def test_related_licenses_are_told_apart(spark):
     assert [row.labels for row in rows] == ["cc-by", "cc-by-nc", "cc-by-nd", "gpl,gpl-text", "agpl-text,gpl"]
     assert [(span.start, span.stop) for span in rows[3].spans if span.label == "gpl-text"] == [(2, 2 + len(gnu.format("").replace("/", " ").split()))]
     assert detect_licenses(table(spark, [])).count() == 0
+
+
+def test_short_word_memory_gives_the_same_ids():
+    path = vocabulary_path("word_bpe_49k.json")
+    # Invented words, each of which returns after the memory has begun anew several times.
+    texts = [" ".join(f"Wort{i % 400}, ähnlich{i * 7 % 300}" for i in range(start, start + 90)) for start in range(0, 900, 45)]
+    short, usual = TextEncoder(path, remembered_words=20), TextEncoder(path)
+    assert [short.ids(text) for text in texts] == [usual.ids(text) for text in texts]
