@@ -42,7 +42,8 @@ def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Pack the documents' tokens into sequences of 4096; the token ids are part of the result."""
-    return pack_documents(docs, vocabulary_path("word_bpe_49k.json"), capacity=4096, with_ids=True)
+    # The workers still hold memory from earlier stages, so they remember fewer words here.
+    return pack_documents(docs, vocabulary_path("word_bpe_49k.json"), capacity=4096, with_ids=True, remembered_words=100_000)
 
 
 STAGES = [
