@@ -94,6 +94,37 @@ def exact_quantiles(counted: DataFrame, groups: list[str], probs: dict[str, floa
     return agg.select(*out)
 
 
+def column_quantiles(df: DataFrame, columns: list[str], probs: list[float], accuracy: int = 10_000) -> dict[str, list[float]]:
+    """Exact quantiles of many columns, as ``exact_quantiles`` defines them; columns without values are left out.
+
+    A sketch gives narrow bounds around each quantile. Only the values within them are sorted, and the smaller ones
+    are counted, so hardly any value is shuffled however many differ. Bounds that miss their quantile are widened.
+    """
+    sizes = df.agg(*[F.count(c).alias(c) for c in columns]).first() if columns else {}
+    open_slots = [(c, p) for c in columns if sizes[c] for p in probs]
+    found, width = {}, 3 / accuracy
+    while open_slots:
+        margins = {c: width + 2 / sizes[c] for c, _ in open_slots}
+        shares = {c: [x for p in probs for x in (max(0.0, p - margin), min(1.0, p + margin))] for c, margin in margins.items()}
+        sketch = df.agg(*[F.percentile_approx(c, shares[c], accuracy).alias(c) for c in shares]).first()
+        bounds = [(c, *sketch[c][2 * probs.index(p):][:2]) for c, p in open_slots]
+        below = df.agg(*[F.count_if(F.col(c) < low).alias(f"n{i}") for i, (c, low, _) in enumerate(bounds)]).first()
+        inside = [F.when(F.col(c).between(low, high), F.struct(F.lit(i).alias("slot"), F.col(c).alias("value"))) for i, (c, low, high) in enumerate(bounds)]
+        counts = df.select(F.explode(F.array_compact(F.array(*inside))).alias("x")).groupBy("x.slot", "x.value").agg(F.count("*").alias("_cnt"))
+        running = F.sum("_cnt").over(Window.partitionBy("slot").orderBy("value").rowsBetween(Window.unboundedPreceding, 0))
+        start = F.get(F.array(*[F.lit(n) for n in below]), F.col("slot"))
+        placed = counts.select("slot", "value", "_cnt", (start + running - F.col("_cnt")).alias("_before"))
+        positions = [(sizes[c] - 1) * p for c, p in open_slots]
+        lower = F.get(F.array(*[F.lit(int(position)) for position in positions]), F.col("slot"))
+        upper = F.get(F.array(*[F.lit(min(int(position) + 1, sizes[c] - 1)) for position, (c, _) in zip(positions, open_slots, strict=True)]), F.col("slot"))
+        ends = {row.slot: row for row in placed.groupBy("slot").agg(_value_at("value", lower).alias("low"), _value_at("value", upper).alias("high")).collect()}
+        for i, slot in enumerate(open_slots):
+            if i in ends and ends[i].low is not None and ends[i].high is not None:
+                found[slot] = ends[i].low + (positions[i] - int(positions[i])) * (ends[i].high - ends[i].low)
+        open_slots, width = [slot for slot in open_slots if slot not in found], 4 * width
+    return {c: [found[c, p] for p in probs] for c in columns if sizes[c]}
+
+
 def box_stats(long: DataFrame, groups: list[str], value: str = "value") -> DataFrame:
     """Quartiles, 1.5 IQR whiskers and outlier counts per group."""
     counted = value_counts(long, groups, value)

@@ -32,9 +32,8 @@ def outside_fences(features: DataFrame, sensors: list[str], slack: float = 1e-6)
     Without healthy rows every value is normal.
     """
     rolled = [name for sensor in sensors for name in (S.roll_mean(sensor), S.roll_std(sensor))]
-    healthy = P.melt(features.where("failure = 0").select(*rolled), [], rolled, "feature")
-    quartiles = P.exact_quantiles(P.value_counts(healthy, ["feature"]), ["feature"], {"q1": 0.25, "q3": 0.75}).collect() if rolled else []
-    fences = {row.feature: (row.q1 - 1.5 * (row.q3 - row.q1), row.q3 + 1.5 * (row.q3 - row.q1)) for row in quartiles}
+    quartiles = P.column_quantiles(features.where("failure = 0"), rolled, [0.25, 0.75])
+    fences = {name: (q1 - 1.5 * (q3 - q1), q3 + 1.5 * (q3 - q1)) for name, (q1, q3) in quartiles.items()}
 
     def leaves(name: str) -> Column:
         if name not in fences:

@@ -1,9 +1,11 @@
 """Parts of the model studies, on rows made up for these tests."""
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from fleetspark.operators.profile import column_quantiles
 from fleetspark.plans.studies import outside_fences, regime_adjusted, scores_of_logistic
 from fleetspark.session import new_work_dir
 
@@ -33,3 +35,15 @@ def test_a_missing_class_or_feature_gives_no_scores(spark):
     path = new_work_dir(spark, "study")
     assert scores_of_logistic(rows, [], path) == scores_of_logistic(rows.where(F.expr("split = 'train' or failure = 0")), ["x"], path) == (None, None)
     assert scores_of_logistic(rows, ["x"], path)[1] == 1.0
+
+
+def test_quantiles_of_columns_are_exact_without_shuffling_their_values(spark):
+    rng = np.random.default_rng(3)
+    table = pd.DataFrame({"a": rng.normal(size=20_000), "b": np.where(rng.random(20_000) < 0.6, 0.0, rng.normal(size=20_000)), "c": [np.nan] * 20_000})
+    rows = spark.createDataFrame(table).select("a", "b", F.lit(None).cast("double").alias("c"))
+    # A coarse sketch misses at first, so its bounds have to widen.
+    for accuracy in (10_000, 50):
+        found = column_quantiles(rows, ["a", "b", "c"], [0.25, 0.75], accuracy)
+        assert found == {name: pytest.approx(list(table[name].quantile([0.25, 0.75])), rel=1e-12) for name in ("a", "b")}
+    for n in (1, 2, 3, 11):
+        assert column_quantiles(rows.limit(0).select("a").union(spark.range(n).selectExpr("double(id)")), ["a"], [0.25, 0.75]) == {"a": [(n - 1) / 4, (n - 1) * 0.75]}
