@@ -22,6 +22,8 @@ from pyspark.sql import types as T
 
 from fleetspark import schema as S
 
+TABULATED = 8  # longest path whose patterns are all worked out in advance
+
 
 @dataclass
 class Node:
@@ -213,6 +215,11 @@ def distinct_patterns(followed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return followed[first], number
 
 
+def all_patterns(d: int) -> np.ndarray:
+    """Every row of d booleans; bit j of a row's number is its entry j."""
+    return (np.arange(2**d)[:, None] >> np.arange(d)) & 1 == 1
+
+
 @dataclass
 class Leaf:
     """A leaf's value and path: the features on it, the share each lets through, and the range of values that follow it."""
@@ -231,6 +238,7 @@ class ShapPlan:
     features: list[str]
     base: float
     leaves: list[Leaf]
+    _shares: list | None = field(default=None, repr=False)
 
     @classmethod
     def build(cls, model: TreeModel, features: list[str]) -> "ShapPlan":
@@ -244,20 +252,35 @@ class ShapPlan:
                 leaves.append(Leaf(value, np.array([index[f] for f in feats]), z, np.array(low), np.array(high)))
         return cls(features, model.base_value(), leaves)
 
+    def shares(self) -> list[np.ndarray | None]:
+        """Per leaf, what it adds to each path feature for every pattern of followed features; none for long paths."""
+        if self._shares is None:
+            self._shares = [
+                leaf_attributions(leaf.value, leaf.z, all_patterns(len(leaf.z))).T.copy() if len(leaf.z) <= TABULATED else None for leaf in self.leaves
+            ]
+        return self._shares
+
     def explain(self, x: np.ndarray) -> np.ndarray:
         """SHAP values (rows x features) for a matrix of unscaled feature values (NaN = missing)."""
-        phi = np.zeros_like(x, dtype=float)
-        columns = np.asfortranarray(x)
+        columns = np.ascontiguousarray(x.T, dtype=float)
+        phi = np.zeros_like(columns)
         with np.errstate(invalid="ignore"):
-            for leaf in self.leaves:
+            for leaf, shares in zip(self.leaves, self.shares(), strict=True):
                 # A missing value goes right, so it fails only where the path turns left.
-                followed = np.column_stack([
-                    ~(columns[:, i] <= low) if np.isinf(high) else (columns[:, i] <= high) & ~(columns[:, i] <= low)
+                followed = [
+                    ~(columns[i] <= low) if np.isinf(high) else columns[i] <= high if np.isinf(low) else (columns[i] <= high) & ~(columns[i] <= low)
                     for i, low, high in zip(leaf.features, leaf.low, leaf.high)
-                ])
-                patterns, number = distinct_patterns(followed)
-                phi[:, leaf.features] += leaf_attributions(leaf.value, leaf.z, patterns)[number]
-        return phi
+                ]
+                if shares is None:
+                    patterns, number = distinct_patterns(np.column_stack(followed))
+                    shares = leaf_attributions(leaf.value, leaf.z, patterns).T
+                else:
+                    number = np.zeros(len(x), dtype=np.intp)
+                    for j, on in enumerate(followed):
+                        number += on.astype(np.intp) << j
+                for i, share in zip(leaf.features, shares):
+                    phi[i] += share[number]
+        return phi.T
 
 
 def saved_nodes(
