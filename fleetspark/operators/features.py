@@ -9,6 +9,10 @@ no task ever holds a whole unit.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -88,6 +92,8 @@ def add_rolling(df: DataFrame, sensors: list[str], window: int = S.WINDOW,
     Frames count rows, not cycle distance, and are shorter at the start of a unit. The mean needs
     ``min_periods`` readings; the sample std of fewer than two readings is 0.
     """
+    if not sensors:
+        return df
     halo = window - 1
     rb = F.floor(F.col(IDX) / F.lit(block_size)).cast("long")
     # A row also serves the frames of the next rows up to ``halo`` positions later, which may lie
@@ -96,21 +102,70 @@ def add_rolling(df: DataFrame, sensors: list[str], window: int = S.WINDOW,
     shifted = (
         df.withColumn("_shift", F.explode(F.sequence(F.lit(0).cast("long"), last - rb)))
         .withColumn("_rblock", rb + F.col("_shift"))
+        .repartition(S.UNIT, "_rblock")
+        .sortWithinPartitions(S.UNIT, "_rblock", IDX)
     )
-    frame = Window.partitionBy(S.UNIT, "_rblock").orderBy(IDX).rowsBetween(-halo, 0)
-    cols = []
-    for s in sensors:
-        mean = F.when(F.count(s).over(frame) >= F.lit(min_periods), F.avg(s).over(frame))
-        cols.append(mean.alias(S.roll_mean(s)))
-    for s in sensors:
-        cols.append(F.coalesce(F.stddev_samp(s).over(frame), F.lit(0.0)).alias(S.roll_std(s)))
+    rolled = _rolling(len(sensors), window, min_periods)(S.UNIT, "_rblock", *[F.col(s).cast("double") for s in sensors])
+    cols = [F.col("_rolled")[f"{kind}{i}"].alias(name(s)) for kind, name in (("mean", S.roll_mean), ("std", S.roll_std)) for i, s in enumerate(sensors)]
     return (
-        shifted.select("*", *cols)
+        shifted.withColumn("_rolled", rolled)
         .filter(F.col("_shift") == 0)
-        .drop("_shift", "_rblock")
+        .select(*df.columns, *cols)
     )
 
 
+def frame_stats(values: np.ndarray, known: np.ndarray, place: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Count, mean and sample std over the last ``window`` rows of each row's group; one line per column.
+
+    ``values`` and ``known`` start with ``window - 1`` rows that came before, and ``place`` is each row's position
+    in its group. Readings are added from the oldest to the newest, as Spark's own aggregates do.
+    """
+    shape = len(values), len(place)
+    n, total, mean, squares = (np.zeros(shape) for _ in range(4))
+    for back in range(window - 1, -1, -1):
+        part = slice(window - 1 - back, window - 1 - back + len(place))
+        use = known[:, part] & (place >= back)
+        x = values[:, part]
+        n += use
+        total += np.where(use, x, 0.0)
+        off = np.where(use, x - mean, 0.0)
+        step = off / np.maximum(n, 1.0)
+        mean += step
+        squares += off * (off - step)
+    return n, total / np.maximum(n, 1.0), np.where(n > 1, np.sqrt(squares / np.maximum(n - 1, 1.0)), 0.0)
+
+
+def _rolling(columns: int, window: int, min_periods: int):
+    """A function of unit, block and readings that gives each row's rolling statistics.
+
+    It reads the rows of a partition in their order, so they must be sorted. Being declared as not deterministic
+    keeps Spark from dropping that order or moving filters ahead of it.
+    """
+    names = [f"{kind}{i}" for kind in ("mean", "std") for i in range(columns)]
+
+    def run(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+        before, known_before = np.zeros((columns, window - 1)), np.zeros((columns, window - 1), dtype=bool)
+        group, rows = None, 0
+        for unit, block, *readings in batches:
+            if not len(unit):
+                yield pa.StructArray.from_arrays([pa.array([], pa.float64())] * len(names), names)
+                continue
+            keys = np.stack([unit.to_numpy(zero_copy_only=False), block.to_numpy(zero_copy_only=False)])
+            values = np.hstack([before, np.stack([x.to_numpy(zero_copy_only=False) for x in readings])])
+            known = np.hstack([known_before, np.stack([x.is_valid().to_numpy(zero_copy_only=False) for x in readings])])
+            first = np.ones(keys.shape[1], dtype=bool)
+            first[1:] = (keys[:, 1:] != keys[:, :-1]).any(axis=0)
+            first[0] = group is None or (keys[:, 0] != group).any()
+            at = np.arange(len(first))
+            start = np.maximum.accumulate(np.where(first, at, -rows))
+            n, mean, std = frame_stats(values, known, at - start, window)
+            yield pa.StructArray.from_arrays([*[pa.array(m, mask=c < min_periods) for m, c in zip(mean, n)], *map(pa.array, std)], names)
+            group, rows = keys[:, -1], len(first) - start[-1]
+            before, known_before = values[:, values.shape[1] - window + 1:], known[:, known.shape[1] - window + 1:]
+
+    return F.arrow_udf(run, ", ".join(f"{name} double" for name in names)).asNondeterministic()
+
+
 def latest_features(blocked_clean: DataFrame, sensors: list[str], window: int = S.WINDOW) -> DataFrame:
     """Each unit's last clean cycle with its rolling features and the number of the unit's cycles.
 

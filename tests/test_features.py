@@ -4,6 +4,7 @@ import datetime
 
 import numpy as np
 import pandas as pd
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from fleetspark import schema as S
@@ -80,3 +81,23 @@ def test_pruning_reasons(spark):
     assert rep["s3"]["reason"] == "incomplete"
     assert rep["s2"]["reason"] == "low_variance"
     assert rep["s1"]["kept"] and abs(rep["s1"]["variance"] - 19.125) < 1e-12
+
+
+def test_rolling_statistics_equal_windows_across_small_batches(spark):
+    rng = np.random.default_rng(6)
+    readings = [(u, i, None if rng.random() < 0.2 else float(rng.normal(100, 0.1))) for u, n in ((1, 50), (2, 1), (3, 23)) for i in range(n)]
+    rows = spark.createDataFrame(readings, "unit_id bigint, _idx bigint, s2 double")
+    frame = Window.partitionBy("unit_id").orderBy("_idx").rowsBetween(-4, 0)
+    wanted = rows.select("*", F.when(F.count("s2").over(frame) >= 2, F.avg("s2").over(frame)), F.coalesce(F.stddev_samp("s2").over(frame), F.lit(0.0)))
+    size = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "3")
+    try:
+        found = add_rolling(rows, ["s2"], window=5, min_periods=2, block_size=16)
+        # An aggregate above must not cost the rows their order.
+        total = found.groupBy("unit_id").agg(F.sum("roll_std_s2").alias("x")).orderBy("unit_id").collect()
+        assert {row[:2]: row[2:] for row in map(tuple, found.collect())} == {row[:2]: row[2:] for row in map(tuple, wanted.collect())}
+        sums = wanted.toPandas().groupby("unit_id").sum().iloc[:, -1]
+        np.testing.assert_allclose([row.x for row in total], sums, rtol=1e-12)
+    finally:
+        spark.conf.set(size, before)
