@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from fleetspark import schema as S
 from fleetspark.operators import evaluation as E
+from fleetspark.operators import sampling as SM
 from fleetspark.operators.sampling import hash_rank, largest_remainder
 from fleetspark.plans import model_reports, reports
 from fleetspark.sources.cycle_store import CycleStore
@@ -109,3 +110,10 @@ def test_cycle_store_order_free_and_idempotent(spark, data_dir, tmp_path):
     ta, tb, tc = (s.current().select(*cols) for s in (a, b, once))
     assert ta.exceptAll(tc).count() == 0 and tc.exceptAll(ta).count() == 0
     assert tb.exceptAll(tc).count() == 0 and ta.count() == tc.count()
+
+
+def test_marked_rows_are_on_the_side_of_the_split(spark):
+    rows = spark.range(3000).selectExpr("id % 40 AS unit_id", "int(id / 40) AS cycle", "int(id % 7 = 0) AS failure")
+    for some, size in ((rows, 0.3), (rows.where("unit_id < 2 and cycle < 3"), 0.3), (rows.where("failure = 0"), 0.1), (rows.limit(0), 0.3)):
+        wanted = SM.stratified_split(some, size).select("unit_id", "cycle", "failure", "split")
+        assert sorted(SM.mark_split(some, some, size).collect()) == sorted(wanted.collect())
