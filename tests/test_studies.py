@@ -1,12 +1,14 @@
 """Parts of the model studies, on rows made up for these tests."""
 
+import os
+
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from fleetspark.operators.profile import column_quantiles
-from fleetspark.plans.studies import outside_fences, regime_adjusted, scores_of_logistic
+from fleetspark.plans.studies import outside_fences, regime_adjusted, running_scales, scores_of_logistic, scores_of_sets
 from fleetspark.session import new_work_dir
 
 
@@ -37,6 +39,24 @@ def test_a_missing_class_or_feature_gives_no_scores(spark):
     assert scores_of_logistic(rows, ["x"], path)[1] == 1.0
 
 
+def test_each_feature_set_gets_its_own_fit_and_only_scores_are_written(spark):
+    rng = np.random.default_rng(8)
+    table = pd.DataFrame({"a": rng.normal(size=800) * 3 + 7, "b": rng.normal(size=800)})
+    table["failure"] = (table["a"] - 7 + 2 * table["b"] + rng.normal(size=800) > 2).astype(int)
+    table["split"] = np.where(np.arange(800) % 3 == 0, "test", "train")
+    rows, path = spark.createDataFrame(table), new_work_dir(spark, "study")
+    found = scores_of_sets(rows, {"a": ["a"], "both": ["b", "a"]}, path)
+    assert os.listdir(path) == ["scores"]
+    assert found["a"] == pytest.approx(scores_of_logistic(rows, ["a"], new_work_dir(spark, "study"))) and found["both"][1] > found["a"][1] > 0.5
+
+
+def test_scales_of_groups_add_up(spark):
+    groups = [np.array([1.0, 4.0]), np.array([7.0]), np.array([2.0, 2.0, 9.0])]
+    parts = [(len(g), g.mean(), g.var(), len(g), 5.0, 0.0) for g in groups]
+    means, scales = running_scales(parts, ["x", "constant"])
+    assert means == pytest.approx([np.concatenate(groups).mean(), 5.0]) and scales == pytest.approx([np.concatenate(groups).std(), 1.0])
+
+
 def test_quantiles_of_columns_are_exact_without_shuffling_their_values(spark):
     rng = np.random.default_rng(3)
     table = pd.DataFrame({"a": rng.normal(size=20_000), "b": np.where(rng.random(20_000) < 0.6, 0.0, rng.normal(size=20_000)), "c": [np.nan] * 20_000})
