@@ -156,16 +156,15 @@ def compare_feature_sets(spark: SparkSession, root: str, work_dir: str | None =
     """
     work, f = work_dir or new_work_dir(spark, "feature-sets"), fleet(spark, root)
     kept = f.kept
-    labelled_cycles(f.raw).select(S.UNIT, S.CYCLE, "failure", "op_setting_1", BLOCK, IDX, *kept).write.parquet(os.path.join(work, "cycles"))
+    labelled_cycles(f.raw).select(S.UNIT, S.CYCLE, "failure", "op_setting_1", BLOCK, IDX, *kept).write.option("compression", "zstd").parquet(os.path.join(work, "cycles"))
     cycles = spark.read.parquet(os.path.join(work, "cycles"))
-    SM.stratified_split(cycles.select(S.UNIT, S.CYCLE, "failure")).select(S.UNIT, S.CYCLE, "split").write.parquet(os.path.join(work, "split"))
-    split = spark.read.parquet(os.path.join(work, "split"))
     sets = {"level": [S.roll_mean(s) for s in kept], "variability": [S.roll_std(s) for s in kept]}
     sets["both"] = sets["level"] + sets["variability"]
     tables = {}
     for readings, rows in (("raw", cycles), ("adjusted", regime_adjusted(cycles, kept))):
         path = os.path.join(work, readings)
-        add_rolling(rows, kept).select(S.UNIT, S.CYCLE, "failure", *sets["both"]).join(split, [S.UNIT, S.CYCLE]).write.parquet(path)
+        split = SM.mark_split(add_rolling(rows, kept).select(S.UNIT, S.CYCLE, "failure", *sets["both"]), cycles)
+        split.select("failure", "split", *sets["both"]).write.option("compression", "zstd").parquet(path)
         tables[readings] = spark.read.parquet(path)
 
     found = []
