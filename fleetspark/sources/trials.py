@@ -62,7 +62,8 @@ def write_trials_csv(trials: DataFrame, out_dir: str) -> list[str]:
     for m in metrics:
         part = (
             rows.filter(F.col("_metric") == F.lit(m))
-            .repartition("search_id")
+            # A given number of tasks: left to Spark, one task would write the many small files.
+            .repartition(4 * trials.sparkSession.sparkContext.defaultParallelism, "search_id")
             .sortWithinPartitions("search_id", "trial_index")
             .select("search_id", "hidden_layers", "learning_rate", "dropout_rate", F.col("score").alias(m))
         )
