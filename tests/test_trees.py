@@ -5,8 +5,10 @@ import math
 from fractions import Fraction
 
 import numpy as np
+import pytest
+from pyspark.sql import functions as F
 
-from fleetspark.models.trees import Node, ShapPlan, TreeModel, leaf_attributions, shap_leaders, shap_long, shap_steps
+from fleetspark.models.trees import Node, ShapPlan, TreeModel, leaf_attributions, shap_leaders, shap_long, shap_sizes, shap_steps
 
 
 def random_tree(rng, depth, features):
@@ -104,3 +106,16 @@ def test_long_paths_are_explained_exactly():
             weights = [Fraction(math.factorial(k) * math.factorial(29 - k), math.factorial(30)) for k in range(30)]
             want = 2 * (int(row[i]) - shares[i]) * sum(w * s for w, s in zip(weights, sums, strict=True))
             assert math.isclose(got[i], float(want), rel_tol=1e-9, abs_tol=1e-15)
+
+
+def test_mean_sizes_are_added_up_inside_tasks(spark):
+    rng = np.random.default_rng(7)
+    names = [f"f{i}" for i in range(4)]
+    plan = ShapPlan.build(TreeModel(1, "boosted_trees", {k: random_tree(rng, 3, names) for k in range(3)}, dict.fromkeys(range(3), 1.0)), names)
+    x = rng.random((50, 4))
+    table = spark.createDataFrame([(*map(float, row),) for row in x], ", ".join(f"{name} double" for name in names)).repartition(3)
+    table = table.withColumn("f3", F.when(F.col("f3") > 0.2, F.col("f3")))
+    x[x[:, 3] <= 0.2, 3] = np.nan
+    found = {row.feature: (row.feature_index, row.mean_abs_shap) for row in shap_sizes(table, plan).collect()}
+    wanted = np.abs(plan.explain(x)).mean(axis=0)
+    assert found.keys() == set(names) and all(found[name] == (i, pytest.approx(wanted[i])) for i, name in enumerate(names))
