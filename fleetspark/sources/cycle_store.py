@@ -43,7 +43,7 @@ class CycleStore:
         if not _BATCH_ID.match(bid):
             raise ValueError(f"batch id {bid!r} must be letters, digits, '_', '.' or '-'")
         rows = current_cycles(normalise_cycles(batch))  # one version per key within the batch
-        rows.withColumn("bucket", unit_bucket()).write.mode("overwrite").partitionBy("bucket").parquet(
+        rows.withColumn("bucket", unit_bucket()).write.mode("overwrite").option("compression", "zstd").partitionBy("bucket").parquet(
             os.path.join(self.batches, f"batch={bid}"))
 
     def exists(self) -> bool:

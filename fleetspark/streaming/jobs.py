@@ -104,7 +104,7 @@ def kept_by_unit(spark: SparkSession, source: str, work_dir: str, derive: Callab
         store.touched_units(batch_id).withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(touched_path)
         units = spark.read.parquet(touched_path).select(S.UNIT)
         derive(store.current(units, keep_block=True)).withColumn("batch_id", F.lit(batch_id)).write.mode(
-            "overwrite").parquet(os.path.join(derived_root, f"b={batch_id}"))
+            "overwrite").option("compression", "zstd").parquet(os.path.join(derived_root, f"b={batch_id}"))
 
     _run(landed_stream(spark, source).writeStream.foreachBatch(step), os.path.join(work_dir, "_checkpoint"), once)
     latest = spark.read.parquet(touched_root).groupBy(S.UNIT).agg(F.max("batch_id").alias("batch_id"))

@@ -49,3 +49,11 @@ def test_streams_equal_batch_after_a_restart(spark, landed, tmp_path):
     high = {(row.unit_id, row.cycle) for row in wanted.where(F.col("roll_mean_s2") > 0.5).collect()}
     assert {(row.unit_id, row.cycle) for row in warned.collect()} == high and warned.count() == len(high) > 0
     assert os.path.isdir(os.path.join(features, "derived"))
+
+
+def test_kept_tables_are_written_densely(spark, landed, tmp_path):
+    source, features = str(tmp_path / "landed"), tmp_path / "features"
+    deliver(spark, source, landed[0])
+    jobs.rolling_features(spark, source, str(features))
+    written = [path.name for part in ("current", "derived") for path in (features / part).rglob("part-*")]
+    assert written and all(name.endswith(".zstd.parquet") for name in written)
